@@ -1,0 +1,110 @@
+"""Equi-joins that stay balanced when a few keys carry most of the rows.
+
+A clearing account can hold a large share of all transactions, and one
+customer can own many accounts.  A plain shuffle join sends every row of
+such a key to one task.  ``skew_join`` finds the heaviest keys with a
+partially aggregated count, spreads the large side's rows of those keys over
+several salt buckets and copies the small side's matching rows into every
+bucket.  All other keys join as usual.  The hot-key list is capped, so
+broadcasting it is safe at any scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_HOT = "__hot_key"
+_SALT = "__salt"
+
+DEFAULT_MAX_HOT_KEYS = 32
+DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_SALT_BUCKETS = 16
+
+
+def hot_keys(df: DataFrame, key: str, *, min_rows: int = DEFAULT_HOT_KEY_ROWS, max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """The heaviest values of ``key``: at most ``max_keys`` with ``min_rows`` rows or more.
+
+    Counting aggregates partially on the map side, so a hot key reaches the
+    shuffle as one row per map task.  The result is bounded by ``max_keys``.
+    """
+    counts = df.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
+    return counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), F.col(key)).limit(max_keys).select(key)
+
+
+def skew_join(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    buckets: int = DEFAULT_SALT_BUCKETS,
+    min_rows: int = DEFAULT_HOT_KEY_ROWS,
+    max_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Equi-join ``large`` to ``small`` on ``key`` with hot keys salted.
+
+    ``how`` is 'inner', 'left_semi' or 'left_anti'.  The output equals
+    ``large.join(small, key, how)`` as a multiset, column order included.
+
+    The salt of a large-side row comes from its position in its input
+    partition, which a re-run of a lost task reproduces when ``large`` is
+    read from files; copies of one row therefore still spread over the
+    buckets.  Any salt gives the right answer, because each hot key's small
+    rows are present in every bucket.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if buckets <= 1:
+        return large.join(small, key, how)
+    if hot is None:
+        hot = hot_keys(large, key, min_rows=min_rows, max_keys=max_keys)
+    tags = F.broadcast(hot.select(F.col(key).alias(_HOT)).distinct())
+
+    large_cols = large.columns
+    salted_large = (
+        large.join(tags, large[key] == tags[_HOT], "left")
+        .withColumn(
+            _SALT,
+            F.when(F.col(_HOT).isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
+            ),
+        )
+        .select(*large_cols, _SALT)
+    )
+    small_cols = small.columns
+    spread_small = (
+        small.join(tags, small[key] == tags[_HOT], "left")
+        .withColumn(
+            _SALT,
+            F.explode(
+                F.when(F.col(_HOT).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(buckets - 1)))
+            ),
+        )
+        .select(*small_cols, _SALT)
+    )
+    joined = salted_large.join(spread_small, [key, _SALT], how).drop(_SALT)
+    if how == "inner":
+        rest_large = [c for c in large_cols if c != key]
+        rest_small = [c for c in small_cols if c != key]
+        return joined.select(key, *rest_large, *rest_small)
+    return joined.select(*large_cols)
+
+
+def attach_accounts(transactions: DataFrame, accounts: DataFrame, **skew) -> DataFrame:
+    """Pair each transaction with every account row of the same account_id.
+
+    Columns: account_id, the other transaction columns, the other account
+    columns.  Unmatched transactions disappear; repeated account rows
+    repeat the transaction.
+    """
+    return skew_join(transactions, accounts, "account_id", **skew)
+
+
+def attach_customers(pairs: DataFrame, customers: DataFrame, **skew) -> DataFrame:
+    """Pair each transaction-account row with every customer row of its customer_id.
+
+    Columns: customer_id, the other input columns, customer_name, join_date.
+    """
+    return skew_join(pairs, customers, "customer_id", **skew)
