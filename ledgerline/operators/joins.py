@@ -14,22 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "__hot_key"
 _SALT = "__salt"
 
 DEFAULT_MAX_HOT_KEYS = 32
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_SHARE = 0.01
+DEFAULT_MIN_HOT_ROWS = 10_000
 DEFAULT_SALT_BUCKETS = 16
 
 
-def hot_keys(df: DataFrame, key: str, *, min_rows: int = DEFAULT_HOT_KEY_ROWS, max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """The heaviest values of ``key``: at most ``max_keys`` with ``min_rows`` rows or more.
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    *,
+    share: float = DEFAULT_HOT_SHARE,
+    min_rows: int = DEFAULT_MIN_HOT_ROWS,
+    max_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> list:
+    """Values of ``key`` that carry at least ``share`` of the rows (and ``min_rows``).
 
-    Counting aggregates partially on the map side, so a hot key reaches the
-    shuffle as one row per map task.  The result is bounded by ``max_keys``.
+    Reads only the key column.  The per-key count aggregates partially on
+    the map side, so a hot key reaches the shuffle as one row per map task;
+    then the heaviest ``max_keys`` counts come back to the driver with the
+    total.  The list is therefore bounded by ``max_keys`` at any scale.
     """
-    counts = df.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), F.col(key)).limit(max_keys).select(key)
+    keys = df.select(key).where(F.col(key).isNotNull())
+    heaviest = keys.groupBy(key).count().orderBy(F.desc("count"), F.col(key)).limit(max_keys).collect()
+    if not heaviest or heaviest[0]["count"] < min_rows:
+        return []
+    total = keys.count()
+    floor = max(min_rows, share * total)
+    return [row[key] for row in heaviest if row["count"] >= floor]
 
 
 def skew_join(
@@ -38,58 +52,51 @@ def skew_join(
     key: str,
     how: str = "inner",
     *,
+    hot: list | None = None,
     buckets: int = DEFAULT_SALT_BUCKETS,
-    min_rows: int = DEFAULT_HOT_KEY_ROWS,
+    share: float = DEFAULT_HOT_SHARE,
+    min_rows: int = DEFAULT_MIN_HOT_ROWS,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``key`` with hot keys salted.
 
     ``how`` is 'inner', 'left_semi' or 'left_anti'.  The output equals
     ``large.join(small, key, how)`` as a multiset, column order included.
-
-    The salt of a large-side row comes from its position in its input
-    partition, which a re-run of a lost task reproduces when ``large`` is
-    read from files; copies of one row therefore still spread over the
-    buckets.  Any salt gives the right answer, because each hot key's small
-    rows are present in every bucket.
+    ``hot`` lists the keys to salt; when omitted they are found with
+    ``hot_keys`` on ``large``.  Without hot keys this is a plain join, and
+    Spark's adaptive execution still splits any skewed partition it sees.
+
+    A large-side row of a hot key goes to one of ``buckets`` salt values,
+    taken from its position in its input partition (which a re-run of a
+    lost task reproduces when ``large`` is read from files), so copies of
+    one row spread over the buckets too.  The small side's rows of hot keys
+    are copied into every bucket, so any salt finds all of its partners:
+    the result never depends on the salt.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if buckets <= 1:
+    if hot is None and buckets > 1:
+        hot = hot_keys(large, key, share=share, min_rows=min_rows, max_keys=max_keys)
+    if not hot or buckets <= 1:
         return large.join(small, key, how)
-    if hot is None:
-        hot = hot_keys(large, key, min_rows=min_rows, max_keys=max_keys)
-    tags = F.broadcast(hot.select(F.col(key).alias(_HOT)).distinct())
-
-    large_cols = large.columns
-    salted_large = (
-        large.join(tags, large[key] == tags[_HOT], "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col(_HOT).isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
-            ),
-        )
-        .select(*large_cols, _SALT)
+
+    is_hot_large = F.col(key).isin(hot)
+    salted_large = large.withColumn(
+        _SALT,
+        F.when(is_hot_large, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)).cast("int")).otherwise(
+            F.lit(0)
+        ),
     )
-    small_cols = small.columns
-    spread_small = (
-        small.join(tags, small[key] == tags[_HOT], "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_HOT).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(buckets - 1)))
-            ),
-        )
-        .select(*small_cols, _SALT)
+    spread_small = small.withColumn(
+        _SALT,
+        F.explode(F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
     joined = salted_large.join(spread_small, [key, _SALT], how).drop(_SALT)
     if how == "inner":
-        rest_large = [c for c in large_cols if c != key]
-        rest_small = [c for c in small_cols if c != key]
+        rest_large = [c for c in large.columns if c != key]
+        rest_small = [c for c in small.columns if c != key]
         return joined.select(key, *rest_large, *rest_small)
-    return joined.select(*large_cols)
+    return joined.select(*large.columns)
 
 
 def attach_accounts(transactions: DataFrame, accounts: DataFrame, **skew) -> DataFrame:

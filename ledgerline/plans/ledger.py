@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.operators.checks import require_tables
 from ledgerline.operators.cleaning import complete_rows, dates_to_timestamps, with_month
-from ledgerline.operators.joins import skew_join
+from ledgerline.operators.joins import DEFAULT_SALT_BUCKETS, hot_keys, skew_join
 from ledgerline.schemas import ACCOUNTS, CUSTOMERS, LEDGER_COLUMNS, SOURCE_TABLES, TRANSACTIONS
 
 
@@ -38,15 +38,25 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     return dates_to_timestamps(complete_rows(customers), CUSTOMERS)
 
 
-def enriched_accounts(accounts: DataFrame, customers: DataFrame, **skew) -> DataFrame:
+def enriched_accounts(accounts: DataFrame, customers: DataFrame, *, hot: list | None = None, **skew) -> DataFrame:
     """Complete accounts joined to complete customers on customer_id."""
-    return skew_join(clean_accounts(accounts), clean_customers(customers), "customer_id", **skew)
+    return skew_join(clean_accounts(accounts), clean_customers(customers), "customer_id", hot=hot, **skew)
 
 
 def join_ledger(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, **skew) -> DataFrame:
-    """Clean and join the three tables, without the non-empty gate."""
-    owners = enriched_accounts(accounts, customers, **skew)
-    return skew_join(clean_transactions(transactions), owners, "account_id", **skew).select(*LEDGER_COLUMNS)
+    """Clean and join the three tables, without the non-empty gate.
+
+    Hot keys are looked up on the raw key columns (one narrow scan each),
+    which is enough to decide what to salt.
+    """
+    salting = skew.get("buckets", DEFAULT_SALT_BUCKETS) > 1
+    limits = {k: v for k, v in skew.items() if k in ("share", "min_rows", "max_keys")}
+    hot_accounts = hot_keys(transactions, "account_id", **limits) if salting else []
+    hot_owners = hot_keys(accounts, "customer_id", **limits) if salting else []
+    owners = enriched_accounts(accounts, customers, hot=hot_owners, **skew)
+    return skew_join(clean_transactions(transactions), owners, "account_id", hot=hot_accounts, **skew).select(
+        *LEDGER_COLUMNS
+    )
 
 
 def build_ledger(tables: Mapping[str, DataFrame | None], *, check: bool = True, **skew) -> DataFrame:
@@ -54,7 +64,7 @@ def build_ledger(tables: Mapping[str, DataFrame | None], *, check: bool = True,
 
     ``tables`` holds 'transactions', 'accounts' and 'customers'.  With
     ``check`` the first missing or empty input raises before anything else
-    runs.  Keyword arguments tune hot-key salting (``buckets``,
+    runs.  Keyword arguments tune hot-key salting (``buckets``, ``share``,
     ``min_rows``, ``max_keys``).
     """
     if check:
