@@ -1,0 +1,51 @@
+"""Salted joins give exactly the plain join's rows, hot keys and copies included."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+from ledgerline.operators import hot_keys, skew_join
+from ledgerline.plans.ledger import join_ledger
+from ledgerline.plans.queries import BUILD_LEDGER_SQL
+from ledgerline.plans.tables import load_sources
+from tests.conftest import assert_same_rows, duck_rows, folder
+
+
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    # One hot key with many copies of one row, a few cold keys, a null key and an orphan.
+    large = [("hot", i % 3) for i in range(600)] + [("hot", 7)] * 200 + [("k1", 1), ("k2", 2), (None, 3), ("orphan", 4)]
+    small = [("hot", "h1"), ("hot", "h2"), ("k1", "a"), ("k2", "b"), ("k2", "c"), (None, "n")]
+    return (
+        spark.createDataFrame(large, "k string, v int").repartition(4),
+        spark.createDataFrame(small, "k string, w string"),
+    )
+
+
+def test_hot_keys_are_bounded_and_thresholded(spark, skewed):
+    large, _ = skewed
+    assert hot_keys(large, "k", min_rows=1, share=0.5) == ["hot"]
+    assert hot_keys(large, "k", min_rows=10_000) == []
+    assert len(hot_keys(large, "k", min_rows=1, share=0.0, max_keys=2)) == 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, skewed, how):
+    large, small = skewed
+    plain = large.join(small, "k", how)
+    salted = skew_join(large, small, "k", how, hot=["hot"], buckets=5)
+    assert salted.columns == plain.columns
+    assert _rows(salted) == _rows(plain)
+
+
+def test_salted_ledger_matches_reference_sql(spark):
+    where = folder("sf0.01")
+    t = load_sources(spark, where)
+    ledger = join_ledger(t["transactions"], t["accounts"], t["customers"], min_rows=100, share=0.005, buckets=8)
+    assert_same_rows(ledger, duck_rows(where, BUILD_LEDGER_SQL))
