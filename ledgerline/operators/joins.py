@@ -78,7 +78,8 @@ def skew_join(
     if hot is None and buckets > 1:
         hot = hot_keys(large, key, share=share, min_rows=min_rows, max_keys=max_keys)
     if not hot or buckets <= 1:
-        return large.join(small, key, how)
+        plain = large.join(small, key, how)
+        return plain if how == "inner" else plain.select(*large.columns)
 
     is_hot_large = F.col(key).isin(hot)
     salted_large = large.withColumn(

@@ -49,3 +49,11 @@ def test_salted_ledger_matches_reference_sql(spark):
     t = load_sources(spark, where)
     ledger = join_ledger(t["transactions"], t["accounts"], t["customers"], min_rows=100, share=0.005, buckets=8)
     assert_same_rows(ledger, duck_rows(where, BUILD_LEDGER_SQL))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_filtering_joins_keep_the_large_side_column_order(spark, skewed, how):
+    large, small = skewed
+    swapped = large.select("v", "k")
+    assert skew_join(swapped, small, "k", how, hot=[]).columns == ["v", "k"]
+    assert skew_join(swapped, small, "k", how, hot=["hot"]).columns == ["v", "k"]
