@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 _SALT = "__salt"
 
 DEFAULT_MAX_HOT_KEYS = 32
-DEFAULT_HOT_SHARE = 0.01
-DEFAULT_MIN_HOT_ROWS = 10_000
+DEFAULT_HOT_SHARE = 0.0
+DEFAULT_MIN_HOT_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 16
 
 
@@ -26,23 +26,26 @@ def hot_keys(
     df: DataFrame,
     key: str,
     *,
-    share: float = DEFAULT_HOT_SHARE,
     min_rows: int = DEFAULT_MIN_HOT_ROWS,
+    share: float = DEFAULT_HOT_SHARE,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> list:
-    """Values of ``key`` that carry at least ``share`` of the rows (and ``min_rows``).
-
-    Reads only the key column.  The per-key count aggregates partially on
-    the map side, so a hot key reaches the shuffle as one row per map task;
-    then the heaviest ``max_keys`` counts come back to the driver with the
-    total.  The list is therefore bounded by ``max_keys`` at any scale.
+    """Values of ``key`` carrying at least ``min_rows`` rows (and ``share`` of all rows), heaviest first.
+
+    A key is hot when its rows alone are more than one task should
+    process: the default, a million rows, is on the order of a hundred
+    megabytes of ledger rows.  Only the key column is read.  The per-key
+    count aggregates partially on the map side, so a hot key reaches the
+    shuffle as one row per map task, and only the heaviest ``max_keys``
+    counts come back to the driver: the list is bounded at any scale.  A
+    positive ``share`` also requires that fraction of all rows (one more
+    count of the key column).
     """
     keys = df.select(key).where(F.col(key).isNotNull())
     heaviest = keys.groupBy(key).count().orderBy(F.desc("count"), F.col(key)).limit(max_keys).collect()
-    if not heaviest or heaviest[0]["count"] < min_rows:
-        return []
-    total = keys.count()
-    floor = max(min_rows, share * total)
+    floor = min_rows
+    if heaviest and heaviest[0]["count"] >= min_rows and share > 0:
+        floor = max(min_rows, share * keys.count())
     return [row[key] for row in heaviest if row["count"] >= floor]
 
 

@@ -131,7 +131,8 @@ def rejected_lines(
     amount that is not an optional minus, 1 to 16 digits and an optional
     fraction).  Runs as one projection and filter over the lines.
     """
-    fields = F.split(F.col("line"), FIELD_SPLIT, -1)
+    line = F.col("line")
+    fields = F.when(line.contains('"'), F.split(line, FIELD_SPLIT, -1)).otherwise(F.split(line, ",", -1))
     n = F.size(fields)
     date_raw = _unquote(F.try_element_at(fields, F.lit(date_field)))
     amount_raw = _unquote(F.try_element_at(fields, F.lit(amount_field)))
