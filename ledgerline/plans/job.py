@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.errors import TableCheckError
 from ledgerline.operators.checks import require_tables
-from ledgerline.operators.cleaning import classify
+from ledgerline.operators.cleaning import classify, incomplete_rows
 from ledgerline.operators.quality import joined_row_counts
 from ledgerline.plans.ledger import build_ledger
 from ledgerline.plans.reports import PUBLISHED_REPORTS, analysis_reports, classified_reports, summarise
@@ -48,14 +48,21 @@ def run_tables(
     destinations: Mapping[str, str | None],
     *,
     fmt: str = "parquet",
+    quarantine: str | None = None,
     **skew,
 ) -> DataFrame:
-    """Run the job on already loaded tables; returns table_name, row_count, control_total per report."""
+    """Run the job on already loaded tables; returns table_name, row_count, control_total per report.
+
+    With ``quarantine`` the transactions that cleaning drops are written
+    there too, each with the names of its null columns.
+    """
     check_destinations(PUBLISHED_REPORTS, destinations)
     ensure_format(spark, fmt)
     require_tables(tables, SOURCE_TABLES)
     if ledger_is_empty(tables):
         raise TableCheckError("ledger", "empty")
+    if quarantine:
+        write_table(incomplete_rows(tables["transactions"]), quarantine, fmt=fmt)
 
     classified = classify(build_ledger(tables, check=False, **skew))
     write_table(classified, str(destinations["classified_data"]), fmt=fmt)
@@ -75,12 +82,13 @@ def run(
     destinations: Mapping[str, str | None],
     *,
     fmt: str = "parquet",
+    quarantine: str | None = None,
     **skew,
 ) -> DataFrame:
     """Load the staged tables at ``sources`` and run the whole job (see the module docstring)."""
     check_destinations(PUBLISHED_REPORTS, destinations)
     ensure_format(spark, fmt)
-    return run_tables(spark, read_tables(spark, sources), destinations, fmt=fmt, **skew)
+    return run_tables(spark, read_tables(spark, sources), destinations, fmt=fmt, quarantine=quarantine, **skew)
 
 
 def run_from_csv(

@@ -50,7 +50,7 @@ from ledgerline.schemas import ANALYSIS_COLUMNS, TRANSACTIONS
 from ledgerline.sources.csv import rejected_lines
 from ledgerline.sources.parquet import read_table, read_tables
 
-# --- reference statements (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB statements -------------------------------------------
 
 # Complete rows of each source and the ledger built from them.
 LEDGER_CTE = """

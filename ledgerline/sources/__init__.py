@@ -1,6 +1,14 @@
 """Sources and sinks: typed Parquet and CSV scans, staging, and table writes."""
 
-from ledgerline.sources.csv import CSV_OPTIONS, StageReport, read_csv, rejected_lines, stage_all, stage_csv
+from ledgerline.sources.csv import (
+    CSV_OPTIONS,
+    StageReport,
+    quarantine_rejected_lines,
+    read_csv,
+    rejected_lines,
+    stage_all,
+    stage_csv,
+)
 from ledgerline.sources.parquet import read_table, read_tables, stored_schema_problems
 from ledgerline.sources.sinks import (
     WriteOutcome,
@@ -19,6 +27,7 @@ __all__ = [
     "check_destinations",
     "ensure_format",
     "outcome_report",
+    "quarantine_rejected_lines",
     "read_csv",
     "read_table",
     "read_tables",

@@ -152,3 +152,13 @@ def rejected_lines(
         considered.select("file_name", "line_no", "line", problems.alias("problems"))
         .where(F.size("problems") > 0)
     )
+
+
+def quarantine_rejected_lines(spark: SparkSession, lines: DataFrame, destination: str, **rules) -> DataFrame:
+    """Write ``rejected_lines(lines)`` to ``destination``, replacing it, and return it read back.
+
+    Meant to sit beside the staged table, so every row the typed read
+    nulled a field of can be traced to its file and line.
+    """
+    write_table(rejected_lines(lines, **rules), destination)
+    return spark.read.parquet(destination)

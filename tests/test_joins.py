@@ -44,7 +44,7 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert _rows(salted) == _rows(plain)
 
 
-def test_salted_ledger_matches_reference_sql(spark):
+def test_salted_ledger_matches_its_sql(spark):
     where = folder("sf0.01")
     t = load_sources(spark, where)
     ledger = join_ledger(t["transactions"], t["accounts"], t["customers"], min_rows=100, share=0.005, buckets=8)

@@ -186,3 +186,26 @@ def test_job_fails_before_writing_on_an_empty_ledger_or_missing_destination(spar
     with pytest.raises(MissingDestinationError):
         run(spark, sources, dests)
     assert not os.path.exists(os.path.join(scratch, "out"))
+
+
+def test_job_writes_the_quarantine_beside_the_reports(spark, scratch):
+    t = tables(spark)
+    t["transactions"] = t["transactions"].union(
+        spark.createDataFrame([("trans_009", None, date(2024, 1, 1), D("1.00"), "deposit")], TRANSACTIONS)
+    )
+    sources = _sources(spark, scratch, t)
+    dests = {n: os.path.join(scratch, "out", n) for n in PUBLISHED_REPORTS}
+    quarantine = os.path.join(scratch, "out", "quarantine")
+    run(spark, sources, dests, quarantine=quarantine).collect()
+    rows = spark.read.parquet(quarantine).collect()
+    assert [(r["transaction_id"], list(r["null_columns"])) for r in rows] == [("trans_009", ["account_id"])]
+
+
+def test_rejected_lines_quarantine_is_written(spark, scratch):
+    from ledgerline.sources import quarantine_rejected_lines
+
+    lines = spark.createDataFrame(
+        [("f.csv", i + 1, line) for i, line in enumerate(RAW_TXN_LINES)], "file_name string, line_no int, line string"
+    )
+    out = quarantine_rejected_lines(spark, lines, os.path.join(scratch, "rejected"))
+    assert sorted(r["line_no"] for r in out.collect()) == [2, 3, 4, 5]
