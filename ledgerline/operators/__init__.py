@@ -4,6 +4,7 @@ from ledgerline.operators.aggregates import (
     approx_amount_quantiles,
     approx_distinct_accounts,
     class_counts_per_month,
+    customer_activity,
     customer_averages,
     monthly_balances,
     monthly_flows,
@@ -30,6 +31,8 @@ from ledgerline.operators.joins import attach_accounts, attach_customers, hot_ke
 from ledgerline.operators.quality import (
     accounts_without_customer,
     before_join_date,
+    conflicting_versions,
+    dormant_accounts,
     duplicate_account_keys,
     duplicate_transactions,
     joined_row_counts,
@@ -50,9 +53,12 @@ __all__ = [
     "class_counts_per_month",
     "classify",
     "column_presence",
+    "conflicting_versions",
+    "customer_activity",
     "complete_rows",
     "customer_averages",
     "dates_to_timestamps",
+    "dormant_accounts",
     "duplicate_account_keys",
     "duplicate_transactions",
     "hot_keys",

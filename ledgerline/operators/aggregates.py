@@ -26,6 +26,19 @@ def monthly_flows(ledger: DataFrame, by: str = "account_id") -> DataFrame:
     )
 
 
+def customer_activity(ledger: DataFrame) -> DataFrame:
+    """Per customer and month: ledger rows, distinct accounts used, and net flow.
+
+    net_flow is deposits minus withdrawals (types matched after
+    lower-casing, as in ``monthly_flows``); other types count as rows only.
+    """
+    return ledger.groupBy("customer_id", "year_month").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.countDistinct("account_id").alias("accounts"),
+        (sum_of_type("deposit") - sum_of_type("withdrawal")).cast("decimal(28,2)").alias("net_flow"),
+    )
+
+
 def monthly_balances(ledger: DataFrame, grain: str = "transaction") -> DataFrame:
     """Summed balance per account type per month.
 

@@ -37,6 +37,30 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def dormant_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Complete accounts that no complete transaction refers to (exact account_id match).
+
+    Their balances never reach the monthly balance report, which only sums
+    accounts with transactions.  The transaction side is reduced to its
+    distinct account ids (partial aggregation) before the anti-join.
+    """
+    active = complete_rows(transactions).select("account_id").distinct()
+    return complete_rows(accounts).join(active, "account_id", "left_anti").select(*accounts.columns)
+
+
+def conflicting_versions(transactions: DataFrame) -> DataFrame:
+    """Every row of a transaction_id delivered with different contents, with its number of versions.
+
+    Exact re-deliveries alone are not conflicts.  The conflicting ids are
+    found from per-row counts first, so only their rows are joined back.
+    """
+    keyed = transactions.where(F.col("transaction_id").isNotNull())
+    conflicts = repeated_keys(keyed, "transaction_id").where(F.col("distinct_rows") > 1)
+    return keyed.join(conflicts.select("transaction_id", F.col("distinct_rows").alias("versions")), "transaction_id").select(
+        *transactions.columns, "versions"
+    )
+
+
 def duplicate_account_keys(accounts: DataFrame) -> DataFrame:
     """Account ids on more than one complete account row; each multiplies its transactions."""
     return repeated_keys(complete_rows(accounts), "account_id")

@@ -18,6 +18,7 @@ from ledgerline.operators.aggregates import (
     approx_amount_quantiles,
     approx_distinct_accounts,
     class_counts_per_month,
+    customer_activity,
     customer_averages,
     monthly_balances,
     monthly_flows,
@@ -36,6 +37,8 @@ from ledgerline.operators.joins import skew_join
 from ledgerline.operators.quality import (
     accounts_without_customer,
     before_join_date,
+    conflicting_versions,
+    dormant_accounts,
     duplicate_account_keys,
     duplicate_transactions,
     orphan_transactions,
@@ -171,6 +174,23 @@ SELECT account_id, count(*) AS row_count,
        count(DISTINCT (account_id, customer_id, account_type, balance)) AS distinct_rows
 FROM a GROUP BY account_id HAVING count(*) >= 2"""
 
+DORMANT_ACCOUNTS_SQL = f"""WITH {LEDGER_CTE}
+SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.account_id = a.account_id)"""
+
+CONFLICTING_TRANSACTION_VERSIONS_SQL = """
+WITH v AS (
+  SELECT transaction_id, count(*) AS versions FROM (
+    SELECT DISTINCT transaction_id, account_id, transaction_date, amount, transaction_type
+    FROM txns WHERE transaction_id IS NOT NULL)
+  GROUP BY transaction_id HAVING count(*) > 1)
+SELECT t.*, v.versions FROM txns t JOIN v ON t.transaction_id = v.transaction_id"""
+
+CUSTOMER_MONTHLY_ACTIVITY_SQL = f"""WITH {LEDGER_CTE}
+SELECT customer_id, year_month, count(*) AS transaction_count, count(DISTINCT account_id) AS accounts,
+  CAST(sum(CASE WHEN lower(transaction_type) = 'deposit' THEN amount ELSE 0 END)
+     - sum(CASE WHEN lower(transaction_type) = 'withdrawal' THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS net_flow
+FROM ledger GROUP BY customer_id, year_month"""
+
 DUPLICATE_TRANSACTIONS_SQL = """
 SELECT transaction_id, sum(n) AS row_count, count(*) AS distinct_rows FROM (
   SELECT transaction_id, account_id, transaction_date, amount, transaction_type, count(*) AS n
@@ -485,6 +505,21 @@ def duplicate_transactions_query(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_transactions(load(spark, folder, "transactions"))
 
 
+def dormant_accounts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete accounts without any complete transaction."""
+    return dormant_accounts(load(spark, folder, "transactions"), load(spark, folder, "accounts"))
+
+
+def conflicting_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of transaction ids delivered with different contents."""
+    return conflicting_versions(load(spark, folder, "transactions"))
+
+
+def customer_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct accounts and net flow per customer per month."""
+    return customer_activity(ledger(spark, folder))
+
+
 def row_loss_by_stage_query(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction rows at each stage of ledger building."""
     t = load_sources(spark, folder)

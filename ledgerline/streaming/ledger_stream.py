@@ -4,6 +4,9 @@ Transactions arrive as files in a landing folder (Parquet, or raw CSV
 deliveries); accounts and customers are static tables.  Each micro-batch of
 complete transactions is joined to the enriched accounts by the batch rules,
 so once every file has arrived the streamed results equal the batch ones.
+Size micro-batches with ``max_files_per_trigger``; for large state, run the
+session with the RocksDB state store provider so state lives on local disk
+rather than in executor memory.
 
 Sinks and progress:
 
@@ -33,6 +36,7 @@ from ledgerline.functions.columns import sum_of_type
 from ledgerline.plans.ledger import clean_transactions, enriched_accounts
 from ledgerline.schemas import LEDGER_COLUMNS, TRANSACTIONS
 from ledgerline.sources.csv import CSV_OPTIONS
+from ledgerline.sources.sinks import write_table
 
 EPOCH = "epoch"
 
@@ -53,14 +57,25 @@ def read_transaction_csv(spark: SparkSession, landing: str, *, max_files_per_tri
     return reader.csv(landing)
 
 
-def ledger_stream(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def ledger_stream(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    *,
+    owners_path: str | None = None,
+) -> DataFrame:
     """Ledger rows of a transaction stream, joined to the static accounts and customers.
 
-    The static side (complete accounts with their complete customers) is
-    planned once as a batch join; each micro-batch joins its complete
-    transactions to it on account_id.  No watermark: late rows are kept.
+    The static side is the complete accounts joined to their complete
+    customers.  A stream-static join re-evaluates the static side's plan in
+    every micro-batch, so with ``owners_path`` that join runs once, here,
+    and is written to ``owners_path`` (replacing it); each micro-batch then
+    only scans that table.  No watermark: late rows are kept.
     """
     owners = enriched_accounts(accounts, customers)
+    if owners_path:
+        write_table(owners, owners_path)
+        owners = transactions.sparkSession.read.parquet(owners_path)
     return clean_transactions(transactions).join(owners, "account_id", "inner").select(*LEDGER_COLUMNS)
 
 

@@ -52,7 +52,8 @@ def test_stream_ledger_restarts_without_loss_or_doubles(spark, scratch):
     landing, sink, ckpt = (os.path.join(scratch, x) for x in ("landing", "sink", "ckpt"))
 
     def run_once():
-        rows = ledger_stream(read_transactions(spark, f"{landing}/*", max_files_per_trigger=1), t["accounts"], t["customers"])
+        stream = read_transactions(spark, f"{landing}/*", max_files_per_trigger=1)
+        rows = ledger_stream(stream, t["accounts"], t["customers"], owners_path=os.path.join(scratch, "owners"))
         append_to_table(rows, sink, ckpt).awaitTermination()
 
     _land(spark, landing, [0, 1])
