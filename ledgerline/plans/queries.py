@@ -47,7 +47,7 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
 from ledgerline.plans.ledger import build_ledger, join_ledger
-from ledgerline.plans.reports import analysis_reports, enrichment_reports, summarise
+from ledgerline.plans.reports import enrichment_reports, summarise_analysis, summarise_enrichment
 from ledgerline.plans.tables import load, load_lines, load_sources, source_paths
 from ledgerline.schemas import ANALYSIS_COLUMNS, TRANSACTIONS
 from ledgerline.sources.csv import rejected_lines
@@ -527,13 +527,17 @@ def row_loss_by_stage_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analysis_reports_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and control total of each analysis report."""
-    return summarise(analysis_reports(ledger(spark, folder)), label="report", scale=6)
+    """Row count and control total of each analysis report, in one pass over the ledger."""
+    return summarise_analysis(ledger(spark, folder), label="report", scale=6)
 
 
 def enrichment_reports_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and control total of each enrichment report."""
-    return summarise(enrichment_reports(ledger(spark, folder)), label="report", scale=2)
+    """Row count and control total of each enrichment report, in one pass over the classified rows.
+
+    Fails first when the ledger is missing or empty.
+    """
+    classified_rows = enrichment_reports(ledger(spark, folder))["classified_data"]
+    return summarise_enrichment(classified_rows, label="report", scale=2)
 
 
 def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.errors import TableCheckError
+from ledgerline.functions.columns import iso_week, sum_of_type
 from ledgerline.operators.aggregates import customer_averages, monthly_balances, monthly_flows, weekly_counts
 from ledgerline.operators.checks import require_columns
 from ledgerline.operators.cleaning import classify
@@ -84,3 +86,87 @@ def summarise(reports: Mapping[str, DataFrame], *, label: str = "report", scale:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _by_report(spark: SparkSession, names: tuple[str, ...], totals: DataFrame, label: str) -> DataFrame:
+    """One row per name, in a fixed set, filled from ``totals`` (0 rows and a null total when absent)."""
+    names_df = spark.createDataFrame([(n,) for n in names], StructType([StructField(label, StringType())]))
+    joined = F.broadcast(names_df).join(totals, label, "left")
+    return joined.select(label, F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"), "control_total")
+
+
+def summarise_analysis(ledger: DataFrame, *, label: str = "report", scale: int = 6) -> DataFrame:
+    """``summarise(analysis_reports(ledger))`` computed in one pass over the ledger.
+
+    One grouping-sets aggregation builds all three reports' groups; a
+    second, tiny aggregation over those groups, keyed by which grouping set
+    each came from, gives the row counts and control totals.  The ledger is
+    read and joined once instead of once per report.
+    """
+    require_columns(ledger, ["account_id", "year_month", "account_type", "customer_id", "amount", "balance", "transaction_type"])
+    keys = ["account_id", "year_month", "account_type", "customer_id"]
+    sets = [["account_id", "year_month"], ["account_type", "year_month"], ["customer_id"]]
+    groups = ledger.groupingSets(sets, *keys).agg(
+        sum_of_type("deposit").alias("d"),
+        sum_of_type("withdrawal").alias("w"),
+        F.sum("balance").alias("b"),
+        F.avg("amount").alias("m"),
+        F.grouping_id().alias("gid"),
+    )
+    # grouping_id sets a bit, first key most significant, for every key a set leaves out.
+    gid = {tuple(s_): sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in s_) for s_ in sets}
+    report = (
+        F.when(F.col("gid") == gid[tuple(sets[0])], F.lit(ANALYSIS_REPORTS[0]))
+        .when(F.col("gid") == gid[tuple(sets[1])], F.lit(ANALYSIS_REPORTS[1]))
+        .otherwise(F.lit(ANALYSIS_REPORTS[2]))
+    )
+    totals = groups.groupBy(report.alias(label)).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        (F.sum("d") + F.sum("w")).alias("flows"),
+        F.sum("b").alias("balances"),
+        F.sum("m").alias("averages"),
+    )
+    control = (
+        F.when(F.col(label) == ANALYSIS_REPORTS[0], F.col("flows").cast(f"decimal(38,{scale})"))
+        .when(F.col(label) == ANALYSIS_REPORTS[1], F.col("balances").cast(f"decimal(38,{scale})"))
+        .otherwise(F.col("averages").cast(f"decimal(38,{scale})"))
+    )
+    totals = totals.select(label, "row_count", control.alias("control_total"))
+    return _by_report(ledger.sparkSession, ANALYSIS_REPORTS, totals, label)
+
+
+def summarise_enrichment(classified: DataFrame, *, label: str = "report", scale: int = 2) -> DataFrame:
+    """``summarise(enrichment_reports(...))`` computed in one pass over the classified rows.
+
+    The largest row of a class carries the class's largest amount, so its
+    control total is the sum of the class maxima; weekly counts add up to
+    the row count.  One grouping-sets aggregation over (class, week),
+    (class) and () gives every figure.
+    """
+    week = iso_week("transaction_date").alias("week_number")
+    groups = classified.groupingSets([["classification", "week_number"], ["classification"], []], "classification", week).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("total"),
+        F.max("amount").alias("top"),
+        F.grouping_id().alias("gid"),
+    )
+    per_week, per_class, overall = 0, 1, 3
+    totals = groups.groupBy().agg(
+        F.sum(F.when(F.col("gid") == overall, F.col("n"))).alias("rows"),
+        F.sum(F.when(F.col("gid") == overall, F.col("total"))).alias("amount"),
+        F.count(F.when(F.col("gid") == per_week, F.lit(1))).alias("weeks"),
+        F.sum(F.when(F.col("gid") == per_week, F.col("n"))).alias("weekly"),
+        F.count(F.when(F.col("gid") == per_class, F.lit(1))).alias("classes"),
+        F.sum(F.when(F.col("gid") == per_class, F.col("top"))).alias("tops"),
+    )
+    dec = f"decimal(38,{scale})"
+    stacked = totals.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(ENRICHMENT_REPORTS[0]).alias(label), F.col("rows").alias("row_count"), F.col("amount").cast(dec).alias("control_total")),
+                F.struct(F.lit(ENRICHMENT_REPORTS[1]).alias(label), F.col("weeks").alias("row_count"), F.col("weekly").cast(dec).alias("control_total")),
+                F.struct(F.lit(ENRICHMENT_REPORTS[2]).alias(label), F.col("classes").alias("row_count"), F.col("tops").cast(dec).alias("control_total")),
+            )
+        ).alias("s")
+    ).select("s.*")
+    return _by_report(classified.sparkSession, ENRICHMENT_REPORTS, stacked, label)

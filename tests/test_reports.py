@@ -192,3 +192,21 @@ def test_analysis_lists_every_missing_column(spark):
     ledger = build_ledger(tables(spark)).drop("balance", "account_type")
     with pytest.raises(ValueError, match="account_type, balance"):
         analysis_reports(ledger)
+
+
+def test_one_pass_summaries_equal_the_report_by_report_ones(spark):
+    from ledgerline.plans import summarise, summarise_analysis, summarise_enrichment
+
+    ledger = build_ledger(tables(spark))
+    slow = {tuple(r) for r in summarise(analysis_reports(ledger)).collect()}
+    assert {tuple(r) for r in summarise_analysis(ledger).collect()} == slow
+    enriched = enrichment_reports(ledger)
+    slow = {tuple(r) for r in summarise(enriched, scale=2).collect()}
+    assert {tuple(r) for r in summarise_enrichment(enriched["classified_data"]).collect()} == slow
+
+
+def test_one_pass_analysis_summary_of_an_empty_ledger(spark):
+    from ledgerline.plans import summarise_analysis
+
+    got = {r["report"]: (r["row_count"], r["control_total"]) for r in summarise_analysis(build_ledger(tables(spark)).limit(0)).collect()}
+    assert got == {name: (0, None) for name in ("total_deposits_withdrawals", "total_balance_by_account_type", "avg_transaction_per_customer")}
