@@ -10,7 +10,7 @@ Order of work, chosen so that nothing is written unless everything can be:
    step that runs the joins;
 5. the other five reports are derived from that written table, so the joins
    are never evaluated twice and a lost executor re-reads files instead of
-   recomputing joins;
+   recomputing joins; their five writes run as concurrent jobs;
 6. every written table is read back for its row count and control total.
 
 Every write replaces its destination, so rerunning after a failure leaves
@@ -20,7 +20,8 @@ exported.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,20 @@ from ledgerline.sources.parquet import read_tables
 from ledgerline.sources.sinks import check_destinations, ensure_format, read_written, write_table
 
 
+def run_concurrently(tasks: list[Callable[[], None]]) -> None:
+    """Run independent Spark jobs from a small thread pool; the first failure is raised.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    one job's stragglers do not leave the cluster idle.
+    """
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        for future in futures:
+            future.result()
+
+
 def ledger_is_empty(tables: Mapping[str, DataFrame]) -> bool:
     """Whether the ledger would have no rows, decided from per-key counts."""
     counts = joined_row_counts(tables["transactions"], tables["accounts"], tables["customers"]).first()
@@ -69,8 +84,12 @@ def run_tables(
     written = read_written(spark, str(destinations["classified_data"]), fmt)
 
     derived = {**classified_reports(written), **analysis_reports(written)}
-    for name in PUBLISHED_REPORTS[1:]:
-        write_table(derived[name], str(destinations[name]), fmt=fmt)
+    run_concurrently(
+        [
+            lambda name=name: write_table(derived[name], str(destinations[name]), fmt=fmt)
+            for name in PUBLISHED_REPORTS[1:]
+        ]
+    )
 
     back = {name: read_written(spark, str(destinations[name]), fmt) for name in PUBLISHED_REPORTS}
     return summarise(back, label="table_name", scale=6)
