@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from ledgerline.functions.columns import (
     HIGH_THRESHOLD,
@@ -48,16 +48,24 @@ def incomplete_rows(df: DataFrame, name: str = "null_columns") -> DataFrame:
     return df.where(~all_present(df.columns, floats)).withColumn(name, missing)
 
 
+def _to_timestamp(df: DataFrame, name: str):
+    if isinstance(df.schema[name].dataType, StringType):
+        return F.try_to_timestamp(F.col(name), F.lit("yyyy-MM-dd"))
+    return F.col(name).cast("timestamp")
+
+
 def dates_to_timestamps(df: DataFrame, schema: StructType) -> DataFrame:
     """Turn each column the schema declares as a date into a timestamp.
 
     The value is midnight of the date in the session time zone.  Declared
-    date columns the table lacks are ignored; nulls stay null.
+    date columns the table lacks are ignored; nulls stay null.  A column
+    that arrives as text is parsed as ``yyyy-MM-dd``, and text that is not a
+    valid date becomes null instead of failing the job.
     """
     present = [c for c in date_columns(schema) if c in df.columns]
     if not present:
         return df
-    return df.withColumns({c: F.col(c).cast("timestamp") for c in present})
+    return df.withColumns({c: _to_timestamp(df, c) for c in present})
 
 
 def with_month(df: DataFrame, date_col: str = "transaction_date", name: str = "year_month") -> DataFrame:

@@ -16,26 +16,34 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from ledgerline.operators.checks import require_tables
 from ledgerline.operators.cleaning import complete_rows, dates_to_timestamps, with_month
 from ledgerline.operators.joins import DEFAULT_SALT_BUCKETS, hot_keys, skew_join
-from ledgerline.schemas import ACCOUNTS, CUSTOMERS, LEDGER_COLUMNS, SOURCE_TABLES, TRANSACTIONS
+from ledgerline.schemas import ACCOUNTS, CUSTOMERS, LEDGER_COLUMNS, SOURCE_TABLES, TRANSACTIONS, date_columns
+
+
+def _complete_and_dated(df: DataFrame, schema) -> DataFrame:
+    """Complete rows with declared dates as timestamps; a date that fails to parse drops its row too."""
+    dated = dates_to_timestamps(complete_rows(df), schema)
+    converted = [c for c in date_columns(schema) if c in df.columns and isinstance(df.schema[c].dataType, StringType)]
+    return complete_rows(dated) if converted else dated
 
 
 def clean_transactions(transactions: DataFrame) -> DataFrame:
     """Complete transaction rows with the date as a timestamp and the month key added."""
-    return with_month(dates_to_timestamps(complete_rows(transactions), TRANSACTIONS))
+    return with_month(_complete_and_dated(transactions, TRANSACTIONS))
 
 
 def clean_accounts(accounts: DataFrame) -> DataFrame:
     """Complete account rows."""
-    return dates_to_timestamps(complete_rows(accounts), ACCOUNTS)
+    return _complete_and_dated(accounts, ACCOUNTS)
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Complete customer rows with join_date as a timestamp."""
-    return dates_to_timestamps(complete_rows(customers), CUSTOMERS)
+    return _complete_and_dated(customers, CUSTOMERS)
 
 
 def enriched_accounts(accounts: DataFrame, customers: DataFrame, *, hot: list | None = None, **skew) -> DataFrame:

@@ -210,3 +210,20 @@ def test_one_pass_analysis_summary_of_an_empty_ledger(spark):
 
     got = {r["report"]: (r["row_count"], r["control_total"]) for r in summarise_analysis(build_ledger(tables(spark)).limit(0)).collect()}
     assert got == {name: (0, None) for name in ("total_deposits_withdrawals", "total_balance_by_account_type", "avg_transaction_per_customer")}
+
+
+def test_text_dates_that_do_not_parse_drop_their_row_without_error(spark):
+    # Made-up rows whose dates arrive as text, one of them unreadable.
+    txns = spark.createDataFrame(
+        [("t1", "acc_001", "2024-01-15", D("5.00"), "deposit"), ("t2", "acc_001", "nope", D("6.00"), "deposit")],
+        "transaction_id string, account_id string, transaction_date string, amount decimal(18,2), transaction_type string",
+    )
+    t = tables(spark)
+    t["transactions"] = txns
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = rows(build_ledger(t), "transaction_id", "year_month")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("t1", "2024-01")]
