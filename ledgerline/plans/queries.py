@@ -46,12 +46,21 @@ from ledgerline.operators.quality import (
     unrecognised_types,
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
+from ledgerline.plans.job import run
 from ledgerline.plans.ledger import build_ledger, join_ledger
-from ledgerline.plans.reports import enrichment_reports, summarise_analysis, summarise_enrichment
+from ledgerline.plans.reports import (
+    PUBLISHED_REPORTS,
+    analysis_reports,
+    enrichment_reports,
+    summarise_analysis,
+    summarise_enrichment,
+)
+from ledgerline.plans.workspace import run_folder
 from ledgerline.plans.tables import load, load_lines, load_sources, source_paths
 from ledgerline.schemas import ANALYSIS_COLUMNS, TRANSACTIONS
 from ledgerline.sources.csv import rejected_lines
 from ledgerline.sources.parquet import read_table, read_tables
+from ledgerline.sources.sinks import outcome_report, write_tables
 
 # --- the same results as DuckDB statements -------------------------------------------
 
@@ -294,6 +303,37 @@ h AS (
 SELECT * FROM h WHERE len(problems) > 0"""
 
 
+# Row count and control total of each of the six published reports.
+SIX_REPORTS_BODY = f"""{LEDGER_CTE},
+flows AS (SELECT account_id, year_month,
+    sum(CASE WHEN lower(transaction_type) = 'deposit' THEN amount ELSE 0 END) AS d,
+    sum(CASE WHEN lower(transaction_type) = 'withdrawal' THEN amount ELSE 0 END) AS w
+  FROM ledger GROUP BY 1, 2),
+bal AS (SELECT account_type, year_month, sum(balance) AS b FROM ledger GROUP BY 1, 2),
+av AS (SELECT customer_id,
+    CAST(CAST(sign(sum(amount)) * ((2 * CAST(abs(sum(amount)) * 1000000 AS HUGEINT) + count(*))
+         // (2 * count(*))) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(22,6)) AS m
+  FROM ledger GROUP BY 1),
+weekly AS (SELECT classification, weekofyear(transaction_date) AS wk, count(*) AS n FROM classified GROUP BY 1, 2),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY classification ORDER BY amount DESC,
+           transaction_id, {LEDGER_ORDER}) AS rn FROM classified) WHERE rn = 1),
+six AS (
+SELECT 'classified_data' AS name, count(*) AS row_count, CAST(sum(amount) AS DECIMAL(38,6)) AS control_total
+  FROM classified
+UNION ALL SELECT 'weekly_aggregates', count(*), CAST(sum(n) AS DECIMAL(38,6)) FROM weekly
+UNION ALL SELECT 'largest_transactions', count(*), CAST(sum(amount) AS DECIMAL(38,6)) FROM best
+UNION ALL SELECT 'total_deposits_withdrawals', count(*), CAST(sum(d) + sum(w) AS DECIMAL(38,6)) FROM flows
+UNION ALL SELECT 'total_balance_by_account_type', count(*), CAST(sum(b) AS DECIMAL(38,6)) FROM bal
+UNION ALL SELECT 'avg_transaction_per_customer', count(*), CAST(sum(m) AS DECIMAL(38,6)) FROM av)
+"""
+
+_SIX_REPORTS = "WITH " + SIX_REPORTS_BODY
+
+END_TO_END_RUN_SQL = _SIX_REPORTS + "SELECT name AS table_name, row_count, control_total FROM six"
+
+EXPORT_REPORTS_SQL = _SIX_REPORTS + "SELECT name AS report, 'written' AS status, row_count FROM six"
+
+
 # --- queries ------------------------------------------------------------------------
 
 
@@ -543,3 +583,22 @@ def enrichment_reports_query(spark: SparkSession, folder: str) -> DataFrame:
 def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transaction lines that are malformed or hold unreadable fields."""
     return rejected_lines(load_lines(spark, folder, "transaction_lines"))
+
+
+def report_destinations(root: str) -> dict[str, str]:
+    """One destination folder per published report under ``root``."""
+    return {name: f"{root}/reports/{name}" for name in PUBLISHED_REPORTS}
+
+
+def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job over the folder's tables, writing under a fresh run folder.
+
+    Returns table_name, row_count and control_total of each written report.
+    """
+    return run(spark, source_paths(folder), report_destinations(run_folder(spark)))
+
+
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six reports to a fresh run folder; report, status and row count read back."""
+    reports = {**enrichment_reports(ledger(spark, folder)), **analysis_reports(ledger(spark, folder))}
+    return outcome_report(spark, write_tables(spark, reports, report_destinations(run_folder(spark))))
