@@ -20,6 +20,7 @@ exported.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,6 +37,8 @@ from ledgerline.sources.csv import stage_all
 from ledgerline.sources.parquet import read_tables
 from ledgerline.sources.sinks import check_destinations, ensure_format, read_written, write_table
 
+log = logging.getLogger(__name__)
+
 
 def run_concurrently(tasks: list[Callable[[], None]]) -> None:
     """Run independent Spark jobs from a small thread pool; the first failure is raised.
@@ -76,11 +79,13 @@ def run_tables(
     require_tables(tables, SOURCE_TABLES)
     if ledger_is_empty(tables):
         raise TableCheckError("ledger", "empty")
+    log.info("inputs checked; ledger has rows")
     if quarantine:
         write_table(incomplete_rows(tables["transactions"]), quarantine, fmt=fmt)
 
     classified = classify(build_ledger(tables, check=False, **skew))
     write_table(classified, str(destinations["classified_data"]), fmt=fmt)
+    log.info("wrote classified_data to %s", destinations["classified_data"])
     written = read_written(spark, str(destinations["classified_data"]), fmt)
 
     derived = {**classified_reports(written), **analysis_reports(written)}
@@ -90,6 +95,7 @@ def run_tables(
             for name in PUBLISHED_REPORTS[1:]
         ]
     )
+    log.info("wrote %s", ", ".join(PUBLISHED_REPORTS[1:]))
 
     back = {name: read_written(spark, str(destinations[name]), fmt) for name in PUBLISHED_REPORTS}
     return summarise(back, label="table_name", scale=6)
