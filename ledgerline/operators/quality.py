@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import all_present
 from ledgerline.operators.cleaning import complete_rows
-from ledgerline.operators.joins import skew_join
+from ledgerline.operators.joins import hot_keys, skew_join
+
+
+def _hot(table: DataFrame, key: str, skew: dict) -> list:
+    limits = {k: v for k, v in skew.items() if k in ("share", "min_rows", "max_keys")}
+    return hot_keys(table, key, **limits) if skew.get("buckets", 2) > 1 else []
 
 
 def orphan_transactions(transactions: DataFrame, accounts: DataFrame, **skew) -> DataFrame:
     """Complete transactions whose account_id matches no complete account (exact match)."""
     keys = complete_rows(accounts).select("account_id").distinct()
-    return skew_join(complete_rows(transactions), keys, "account_id", "left_anti", **skew)
+    hot = skew.pop("hot", None)
+    hot = _hot(transactions, "account_id", skew) if hot is None else hot
+    return skew_join(complete_rows(transactions), keys, "account_id", "left_anti", hot=hot, **skew)
 
 
 def accounts_without_customer(accounts: DataFrame, customers: DataFrame, **skew) -> DataFrame:
     """Complete accounts whose customer_id matches no complete customer."""
     keys = complete_rows(customers).select("customer_id").distinct()
-    return skew_join(complete_rows(accounts), keys, "customer_id", "left_anti", **skew)
+    hot = skew.pop("hot", None)
+    hot = _hot(accounts, "customer_id", skew) if hot is None else hot
+    return skew_join(complete_rows(accounts), keys, "customer_id", "left_anti", hot=hot, **skew)
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:

@@ -47,8 +47,14 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 
 
 def enriched_accounts(accounts: DataFrame, customers: DataFrame, *, hot: list | None = None, **skew) -> DataFrame:
-    """Complete accounts joined to complete customers on customer_id."""
-    return skew_join(clean_accounts(accounts), clean_customers(customers), "customer_id", hot=hot, **skew)
+    """Complete accounts joined to complete customers on customer_id.
+
+    Hot owners are looked up on ``accounts`` as given unless ``hot`` lists them.
+    """
+    if hot is None and skew.get("buckets", DEFAULT_SALT_BUCKETS) > 1:
+        limits = {k: v for k, v in skew.items() if k in ("share", "min_rows", "max_keys")}
+        hot = hot_keys(accounts, "customer_id", **limits)
+    return skew_join(clean_accounts(accounts), clean_customers(customers), "customer_id", hot=hot or [], **skew)
 
 
 def join_ledger(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, **skew) -> DataFrame:
@@ -73,7 +79,9 @@ def build_ledger(tables: Mapping[str, DataFrame | None], *, check: bool = True,
     ``tables`` holds 'transactions', 'accounts' and 'customers'.  With
     ``check`` the first missing or empty input raises before anything else
     runs.  Keyword arguments tune hot-key salting (``buckets``, ``share``,
-    ``min_rows``, ``max_keys``).
+    ``min_rows``, ``max_keys``); looking up hot keys runs a row count and,
+    for tables large enough to have any, one small job per join when the
+    ledger is built.
     """
     if check:
         require_tables(tables, SOURCE_TABLES)

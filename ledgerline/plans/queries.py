@@ -33,7 +33,7 @@ from ledgerline.operators.cleaning import (
     with_month,
     with_week,
 )
-from ledgerline.operators.joins import skew_join
+from ledgerline.operators.joins import hot_keys, skew_join
 from ledgerline.operators.quality import (
     accounts_without_customer,
     before_join_date,
@@ -418,8 +418,9 @@ def classify_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Complete transactions paired with their complete account rows."""
-    t = complete_transactions(spark, folder)
-    return skew_join(t, complete_accounts(spark, folder), "account_id")
+    raw = load(spark, folder, "transactions")
+    hot = hot_keys(raw, "account_id")
+    return skew_join(complete_rows(raw), complete_accounts(spark, folder), "account_id", hot=hot)
 
 
 def join_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,8 +428,11 @@ def join_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     Joins accounts to customers first so the transactions are shuffled once.
     """
-    owners = skew_join(complete_accounts(spark, folder), complete_customers(spark, folder), "customer_id")
-    rows = skew_join(complete_transactions(spark, folder), owners, "account_id")
+    raw_accounts, raw_transactions = load(spark, folder, "accounts"), load(spark, folder, "transactions")
+    owners = skew_join(
+        complete_rows(raw_accounts), complete_customers(spark, folder), "customer_id", hot=hot_keys(raw_accounts, "customer_id")
+    )
+    rows = skew_join(complete_rows(raw_transactions), owners, "account_id", hot=hot_keys(raw_transactions, "account_id"))
     return rows.select(
         "customer_id", "account_id", "transaction_id", "transaction_date", "amount", "transaction_type",
         "account_type", "balance", "customer_name", "join_date",
