@@ -21,11 +21,11 @@ exported.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.concurrency import run_concurrently
 from ledgerline.errors import TableCheckError
 from ledgerline.operators.checks import require_tables
 from ledgerline.operators.cleaning import classify, incomplete_rows
@@ -40,20 +40,6 @@ from ledgerline.sources.sinks import check_destinations, ensure_format, read_wri
 log = logging.getLogger(__name__)
 
 
-def run_concurrently(tasks: list[Callable[[], None]]) -> None:
-    """Run independent Spark jobs from a small thread pool; the first failure is raised.
-
-    Spark schedules jobs submitted from several threads side by side, so
-    one job's stragglers do not leave the cluster idle.
-    """
-    if not tasks:
-        return
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(task) for task in tasks]
-        for future in futures:
-            future.result()
-
-
 def ledger_is_empty(tables: Mapping[str, DataFrame]) -> bool:
     """Whether the ledger would have no rows, decided from per-key counts."""
     counts = joined_row_counts(tables["transactions"], tables["accounts"], tables["customers"]).first()

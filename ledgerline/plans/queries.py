@@ -24,7 +24,7 @@ from ledgerline.operators.aggregates import (
     monthly_flows,
     weekly_counts,
 )
-from ledgerline.operators.checks import column_presence, table_statuses
+from ledgerline.operators.checks import column_presence, require_tables, table_statuses
 from ledgerline.operators.cleaning import (
     classify,
     complete_rows,
@@ -46,7 +46,8 @@ from ledgerline.operators.quality import (
     unrecognised_types,
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
-from ledgerline.plans.job import run
+from ledgerline.errors import TableCheckError
+from ledgerline.plans.job import ledger_is_empty, run
 from ledgerline.plans.ledger import build_ledger, join_ledger
 from ledgerline.plans.reports import (
     PUBLISHED_REPORTS,
@@ -57,7 +58,7 @@ from ledgerline.plans.reports import (
 )
 from ledgerline.plans.workspace import run_folder
 from ledgerline.plans.tables import load, load_lines, load_sources, source_paths
-from ledgerline.schemas import ANALYSIS_COLUMNS, TRANSACTIONS
+from ledgerline.schemas import ANALYSIS_COLUMNS, SOURCE_TABLES, TRANSACTIONS
 from ledgerline.sources.csv import rejected_lines
 from ledgerline.sources.parquet import read_table, read_tables
 from ledgerline.sources.sinks import outcome_report, write_tables
@@ -578,9 +579,14 @@ def analysis_reports_query(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_reports_query(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and control total of each enrichment report, in one pass over the classified rows.
 
-    Fails first when the ledger is missing or empty.
+    Fails first when the ledger would be empty, decided from per-key counts
+    rather than by running the joins.
     """
-    classified_rows = enrichment_reports(ledger(spark, folder))["classified_data"]
+    tables = load_sources(spark, folder)
+    require_tables(tables, SOURCE_TABLES)
+    if ledger_is_empty(tables):
+        raise TableCheckError("ledger", "empty")
+    classified_rows = classify(build_ledger(tables, check=False))
     return summarise_enrichment(classified_rows, label="report", scale=2)
 
 

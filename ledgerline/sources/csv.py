@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerline.concurrency import run_concurrently
 from ledgerline.errors import SourceNotFoundError
 from ledgerline.schemas import SCHEMAS, SOURCE_TABLES
 from ledgerline.sources.parquet import _is_missing_path
@@ -95,15 +96,27 @@ def stage_all(
     leaves exactly what one clean run leaves.
     """
     report = StageReport()
+    todo = []
     for name in names:
         src, dest = csv_paths.get(name), destinations.get(name)
         if not src or not dest:
             report.skipped.append(name)
-            continue
+        else:
+            todo.append((name, src, dest))
+
+    def stage_one(name: str, src: str, dest: str):
         try:
-            report.staged[name] = stage_csv(spark, src, SCHEMAS[name], dest)
+            return stage_csv(spark, src, SCHEMAS[name], dest)
         except SourceNotFoundError:
+            return None
+
+    staged = run_concurrently([lambda n=n, s=s, d=d: stage_one(n, s, d) for n, s, d in todo])
+    for (name, _, _), df in zip(todo, staged):
+        if df is None:
             report.skipped.append(name)
+        else:
+            report.staged[name] = df
+    report.skipped.sort(key=names.index)
     return report
 
 
