@@ -6,6 +6,7 @@ from ledgerline.functions.columns import (
     iso_week,
     iso_week_year,
     month_key,
+    normalised_type,
     null_column_names,
     sum_of_type,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "iso_week",
     "iso_week_year",
     "month_key",
+    "normalised_type",
     "null_column_names",
     "sum_of_type",
 ]

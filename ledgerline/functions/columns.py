@@ -6,6 +6,7 @@ code generation covers it and no Python runs per row.
 
 from __future__ import annotations
 
+import string
 from decimal import Decimal
 from functools import reduce
 
@@ -19,6 +20,11 @@ HIGH_THRESHOLD = 1000
 
 ZERO_MONEY = Decimal("0.00")
 
+# Full-width Latin capitals and small letters (U+FF21.. and U+FF41.., 26 each) and the
+# ASCII letters they stand for.
+FULL_WIDTH_LETTERS = "".join(chr(0xFF21 + i) for i in range(26)) + "".join(chr(0xFF41 + i) for i in range(26))
+ASCII_LETTERS = string.ascii_uppercase + string.ascii_lowercase
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -72,10 +78,17 @@ def amount_class(
     return F.when(a > F.lit(high), "high").when((a >= F.lit(low)) & (a <= F.lit(high)), "medium").otherwise("low")
 
 
-def sum_of_type(kind: str, type_col: str = "transaction_type", amount: str = "amount") -> Column:
+def normalised_type(type_col: str = "transaction_type") -> Column:
+    """A transaction type with full-width letters folded to ASCII, spaces trimmed, lower-cased."""
+    return F.lower(F.trim(F.translate(F.col(type_col), FULL_WIDTH_LETTERS, ASCII_LETTERS)))
+
+
+def sum_of_type(kind: str, type_col: str = "transaction_type", amount: str = "amount", *, normalise: bool = False) -> Column:
     """Exact sum of ``amount`` over rows whose lower-cased type equals ``kind``.
 
     Other rows add ``0.00``, so a group without such rows sums to ``0.00``
-    rather than null.
+    rather than null.  With ``normalise`` the type is also trimmed and its
+    full-width letters folded before comparing.
     """
-    return F.sum(F.when(F.lower(F.col(type_col)) == kind, F.col(amount)).otherwise(F.lit(ZERO_MONEY)))
+    kind_of = normalised_type(type_col) if normalise else F.lower(F.col(type_col))
+    return F.sum(F.when(kind_of == kind, F.col(amount)).otherwise(F.lit(ZERO_MONEY)))

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import iso_week, iso_week_year, sum_of_type
 
 
-def monthly_flows(ledger: DataFrame, by: str = "account_id") -> DataFrame:
+def monthly_flows(ledger: DataFrame, by: str = "account_id", *, normalise: bool = False) -> DataFrame:
     """Total deposits and withdrawals per ``by`` value per calendar month.
 
-    Types are matched after lower-casing only.  Rows of any other type
-    still create their group, and a side without rows is ``0.00``.  Signs
-    are kept.  Columns: ``by``, year_month, total_deposit, total_withdrawal.
+    Types are matched after lower-casing only (``normalise`` also trims
+    them and folds full-width letters).  Rows of any other type still
+    create their group, and a side without rows is ``0.00``.  Signs are
+    kept.  Columns: ``by``, year_month, total_deposit, total_withdrawal.
     """
     return ledger.groupBy(by, "year_month").agg(
-        sum_of_type("deposit").alias("total_deposit"),
-        sum_of_type("withdrawal").alias("total_withdrawal"),
+        sum_of_type("deposit", normalise=normalise).alias("total_deposit"),
+        sum_of_type("withdrawal", normalise=normalise).alias("total_withdrawal"),
     )
 
 

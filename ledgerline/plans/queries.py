@@ -47,6 +47,7 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
 from ledgerline.errors import TableCheckError
+from ledgerline.functions.columns import ASCII_LETTERS, FULL_WIDTH_LETTERS
 from ledgerline.plans.job import ledger_is_empty, run
 from ledgerline.plans.ledger import build_ledger, join_ledger
 from ledgerline.plans.reports import (
@@ -107,6 +108,13 @@ MONTHLY_FLOWS_PER_CUSTOMER_SQL = f"WITH {LEDGER_CTE}" + _MONTHLY_FLOWS_TEMPLATE.
 
 MONTHLY_FLOWS_PER_ACCOUNT_TYPE_SQL = f"WITH {LEDGER_CTE}" + _MONTHLY_FLOWS_TEMPLATE.format(key="account_type")
 
+# Deposits and withdrawals per account per month, with types trimmed and full-width letters folded.
+NORMALISED_TYPE_FLOWS_SQL = (
+    f"WITH {LEDGER_CTE}, norm AS (SELECT * REPLACE (lower(trim(translate(transaction_type, "
+    f"'{FULL_WIDTH_LETTERS}', '{ASCII_LETTERS}'))) AS transaction_type) FROM ledger)"
+    + _MONTHLY_FLOWS_TEMPLATE.format(key="account_id").replace("FROM ledger", "FROM norm")
+)
+
 TOTAL_BALANCE_BY_ACCOUNT_TYPE_SQL = f"""WITH {LEDGER_CTE}
 SELECT account_type, year_month, CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance
 FROM ledger GROUP BY account_type, year_month"""
@@ -460,6 +468,15 @@ def monthly_flows_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_flows(ledger(spark, folder), "customer_id")
 
 
+def normalised_type_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits and withdrawals per account per month, with types trimmed and full-width letters folded.
+
+    Set beside total_deposits_withdrawals, it shows how much money the
+    published report leaves out because of spacing and letter forms.
+    """
+    return monthly_flows(ledger(spark, folder), "account_id", normalise=True)
+
+
 def monthly_flows_per_account_type(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits and withdrawals per account type per month."""
     return monthly_flows(ledger(spark, folder), "account_type")

@@ -227,3 +227,17 @@ def test_text_dates_that_do_not_parse_drop_their_row_without_error(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("t1", "2024-01")]
+
+
+def test_normalised_flows_fold_spaces_and_full_width_letters(spark):
+    from ledgerline.operators import monthly_flows
+
+    txns = [
+        ("t1", "acc_001", date(2024, 1, 1), D("10.00"), " deposit"),
+        ("t2", "acc_001", date(2024, 1, 2), D("20.00"), "ＤＥＰＯＳＩＴ"),
+        ("t3", "acc_001", date(2024, 1, 3), D("5.00"), "withdrawal "),
+        ("t4", "acc_001", date(2024, 1, 4), D("1.00"), "fee"),
+    ]
+    ledger = build_ledger(tables(spark, txns))
+    assert rows(monthly_flows(ledger), "total_deposit", "total_withdrawal") == [(D("0.00"), D("0.00"))]
+    assert rows(monthly_flows(ledger, normalise=True), "total_deposit", "total_withdrawal") == [(D("30.00"), D("5.00"))]
