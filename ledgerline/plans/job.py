@@ -53,13 +53,18 @@ def run_tables(
     *,
     fmt: str = "parquet",
     quarantine: str | None = None,
+    partition_by: Mapping[str, list[str]] | None = None,
     **skew,
 ) -> DataFrame:
     """Run the job on already loaded tables; returns table_name, row_count, control_total per report.
 
     With ``quarantine`` the transactions that cleaning drops are written
-    there too, each with the names of its null columns.
+    there too, each with the names of its null columns.  ``partition_by``
+    names partition columns per report (for example classified_data by
+    year_month, so monthly readers prune files); reports are unpartitioned
+    by default.
     """
+    parts = partition_by or {}
     check_destinations(PUBLISHED_REPORTS, destinations)
     ensure_format(spark, fmt)
     require_tables(tables, SOURCE_TABLES)
@@ -70,14 +75,14 @@ def run_tables(
         write_table(incomplete_rows(tables["transactions"]), quarantine, fmt=fmt)
 
     classified = classify(build_ledger(tables, check=False, **skew))
-    write_table(classified, str(destinations["classified_data"]), fmt=fmt)
+    write_table(classified, str(destinations["classified_data"]), fmt=fmt, partition_by=parts.get("classified_data", ()))
     log.info("wrote classified_data to %s", destinations["classified_data"])
-    written = read_written(spark, str(destinations["classified_data"]), fmt)
+    written = read_written(spark, str(destinations["classified_data"]), fmt).select(*classified.columns)
 
     derived = {**classified_reports(written), **analysis_reports(written)}
     run_concurrently(
         [
-            lambda name=name: write_table(derived[name], str(destinations[name]), fmt=fmt)
+            lambda name=name: write_table(derived[name], str(destinations[name]), fmt=fmt, partition_by=parts.get(name, ()))
             for name in PUBLISHED_REPORTS[1:]
         ]
     )
@@ -94,12 +99,14 @@ def run(
     *,
     fmt: str = "parquet",
     quarantine: str | None = None,
+    partition_by: Mapping[str, list[str]] | None = None,
     **skew,
 ) -> DataFrame:
     """Load the staged tables at ``sources`` and run the whole job (see the module docstring)."""
     check_destinations(PUBLISHED_REPORTS, destinations)
     ensure_format(spark, fmt)
-    return run_tables(spark, read_tables(spark, sources), destinations, fmt=fmt, quarantine=quarantine, **skew)
+    tables = read_tables(spark, sources)
+    return run_tables(spark, tables, destinations, fmt=fmt, quarantine=quarantine, partition_by=partition_by, **skew)
 
 
 def run_from_csv(

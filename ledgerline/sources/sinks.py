@@ -86,13 +86,15 @@ def write_tables(
     *,
     fmt: str = "parquet",
     nonempty: Sequence[str] = (),
+    partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> list[WriteOutcome]:
     """Write each table to its destination, replacing what was there.
 
     Every destination and the format are checked before the first write.
     An empty (or absent) table is skipped: its destination stays as it
     was and is not created.  Tables named in ``nonempty`` are known to have
-    rows and skip the emptiness probe.
+    rows and skip the emptiness probe.  ``partition_by`` names partition
+    columns per table.
     """
     names = list(tables)
     check_destinations(names, destinations)
@@ -103,7 +105,7 @@ def write_tables(
         if df is None or (name not in nonempty and df.isEmpty()):
             outcomes.append(WriteOutcome(name, path, "skipped"))
             continue
-        write_table(df, path, fmt=fmt)
+        write_table(df, path, fmt=fmt, partition_by=(partition_by or {}).get(name, ()))
         outcomes.append(WriteOutcome(name, path, "written"))
     return outcomes
 

@@ -209,3 +209,13 @@ def test_rejected_lines_quarantine_is_written(spark, scratch):
     )
     out = quarantine_rejected_lines(spark, lines, os.path.join(scratch, "rejected"))
     assert sorted(r["line_no"] for r in out.collect()) == [2, 3, 4, 5]
+
+
+def test_job_can_partition_a_report_without_changing_it(spark, scratch):
+    sources = _sources(spark, scratch, tables(spark))
+    flat = {n: os.path.join(scratch, "flat", n) for n in PUBLISHED_REPORTS}
+    split = {n: os.path.join(scratch, "split", n) for n in PUBLISHED_REPORTS}
+    a = {tuple(r) for r in run(spark, sources, flat).collect()}
+    b = {tuple(r) for r in run(spark, sources, split, partition_by={"classified_data": ["year_month"]}).collect()}
+    assert a == b
+    assert os.path.isdir(os.path.join(split["classified_data"], "year_month=2024-01"))
