@@ -2,11 +2,12 @@
 
 A clearing account can hold a large share of all transactions, and one
 customer can own many accounts.  A plain shuffle join sends every row of
-such a key to one task.  ``skew_join`` finds the heaviest keys with a
-partially aggregated count, spreads the large side's rows of those keys over
-several salt buckets and copies the small side's matching rows into every
-bucket.  All other keys join as usual.  The hot-key list is capped, so
-broadcasting it is safe at any scale.
+such a key to one task.  ``hot_keys`` finds the heaviest keys with a
+partially aggregated count of the key column; ``skew_join`` spreads the
+large side's rows of those keys over several salt buckets and copies the
+small side's matching rows into every bucket.  All other keys join as
+usual.  The hot-key list is capped by ``max_keys`` and travels inside the
+plan as a literal list, so nothing that grows with the data is broadcast.
 """
 
 from __future__ import annotations
