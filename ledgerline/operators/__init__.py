@@ -39,6 +39,7 @@ from ledgerline.operators.quality import (
     orphan_transactions,
     repeated_keys,
     row_loss_by_stage,
+    type_mapping,
     unrecognised_types,
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
@@ -77,6 +78,7 @@ __all__ = [
     "table_statuses",
     "top_k_per_group",
     "top_per_group",
+    "type_mapping",
     "unrecognised_types",
     "weekly_counts",
     "with_iso_year",

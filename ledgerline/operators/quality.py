@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import all_present
+from ledgerline.functions.columns import all_present, normalised_type
 from ledgerline.operators.cleaning import complete_rows
 from ledgerline.operators.joins import hot_keys, skew_join
 
@@ -90,6 +90,30 @@ def unrecognised_types(ledger: DataFrame) -> DataFrame:
     )
 
 
+def type_mapping(ledger: DataFrame) -> DataFrame:
+    """Each exact transaction type with its rows, summed amount and the kind it counts as.
+
+    matched_as is what the published reports make of it (lower-casing
+    only): 'deposit', 'withdrawal' or 'other'.  normalised_as is the kind
+    after also trimming and folding full-width letters.  Rows where the two
+    differ are money the published monthly totals leave out.
+    """
+
+    def kind(c):
+        return F.when(c == "deposit", "deposit").when(c == "withdrawal", "withdrawal").otherwise("other")
+
+    per_type = ledger.groupBy("transaction_type").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return per_type.withColumns(
+        {
+            "matched_as": kind(F.lower(F.col("transaction_type"))),
+            "normalised_as": kind(normalised_type("transaction_type")),
+        }
+    )
+
+
 def before_join_date(ledger: DataFrame) -> DataFrame:
     """Ledger rows dated strictly before their customer's join date."""
     return ledger.where(F.col("transaction_date") < F.col("join_date"))

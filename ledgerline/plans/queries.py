@@ -43,6 +43,7 @@ from ledgerline.operators.quality import (
     duplicate_transactions,
     orphan_transactions,
     row_loss_by_stage,
+    type_mapping,
     unrecognised_types,
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
@@ -108,6 +109,15 @@ MONTHLY_FLOWS_PER_CUSTOMER_SQL = f"WITH {LEDGER_CTE}" + _MONTHLY_FLOWS_TEMPLATE.
 
 MONTHLY_FLOWS_PER_ACCOUNT_TYPE_SQL = f"WITH {LEDGER_CTE}" + _MONTHLY_FLOWS_TEMPLATE.format(key="account_type")
 
+# Each exact type with its rows, amount and kind under published and normalised matching.
+TYPE_MAPPING_REVIEW_SQL = f"""WITH {LEDGER_CTE}
+SELECT transaction_type, count(*) AS row_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+  CASE lower(transaction_type) WHEN 'deposit' THEN 'deposit' WHEN 'withdrawal' THEN 'withdrawal'
+       ELSE 'other' END AS matched_as,
+  CASE lower(trim(translate(transaction_type, '{FULL_WIDTH_LETTERS}', '{ASCII_LETTERS}')))
+       WHEN 'deposit' THEN 'deposit' WHEN 'withdrawal' THEN 'withdrawal' ELSE 'other' END AS normalised_as
+FROM ledger GROUP BY transaction_type"""
+
 # Deposits and withdrawals per account per month, with types trimmed and full-width letters folded.
 NORMALISED_TYPE_FLOWS_SQL = (
     f"WITH {LEDGER_CTE}, norm AS (SELECT * REPLACE (lower(trim(translate(transaction_type, "
@@ -477,6 +487,11 @@ def normalised_type_flows(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_flows(ledger(spark, folder), "account_id", normalise=True)
 
 
+def type_mapping_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger transaction type with how the published and the normalised matching count it."""
+    return type_mapping(ledger(spark, folder))
+
+
 def monthly_flows_per_account_type(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits and withdrawals per account type per month."""
     return monthly_flows(ledger(spark, folder), "account_type")
