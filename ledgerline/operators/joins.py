@@ -77,7 +77,8 @@ def skew_join(
     A large-side row of a hot key goes to one of ``buckets`` salt values,
     taken from its position in its input partition (which a re-run of a
     lost task reproduces when ``large`` is read from files), so copies of
-    one row spread over the buckets too.  The small side's rows of hot keys
+    one row spread over the buckets too.  On a stream, which has no row
+    position, the salt is a hash of the row's content.  The small side's rows of hot keys
     are copied into every bucket, so any salt finds all of its partners:
     the result never depends on the salt.
     """
@@ -90,11 +91,11 @@ def skew_join(
         return plain if how == "inner" else plain.select(*large.columns)
 
     is_hot_large = F.col(key).isin(hot)
+    # Streams do not offer a row position; there the salt hashes the row's content.
+    source = F.xxhash64(*[F.col(c) for c in large.columns]) if large.isStreaming else F.xxhash64(F.monotonically_increasing_id())
     salted_large = large.withColumn(
         _SALT,
-        F.when(is_hot_large, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)).cast("int")).otherwise(
-            F.lit(0)
-        ),
+        F.when(is_hot_large, F.pmod(source, F.lit(buckets)).cast("int")).otherwise(F.lit(0)),
     )
     spread_small = small.withColumn(
         _SALT,

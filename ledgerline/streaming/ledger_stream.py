@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import sum_of_type
+from ledgerline.operators.joins import DEFAULT_SALT_BUCKETS, skew_join
 from ledgerline.plans.ledger import clean_transactions, enriched_accounts
 from ledgerline.schemas import LEDGER_COLUMNS, TRANSACTIONS
 from ledgerline.sources.csv import CSV_OPTIONS
@@ -63,6 +64,8 @@ def ledger_stream(
     customers: DataFrame,
     *,
     owners_path: str | None = None,
+    hot: list | None = None,
+    buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Ledger rows of a transaction stream, joined to the static accounts and customers.
 
@@ -70,13 +73,17 @@ def ledger_stream(
     customers.  A stream-static join re-evaluates the static side's plan in
     every micro-batch, so with ``owners_path`` that join runs once, here,
     and is written to ``owners_path`` (replacing it); each micro-batch then
-    only scans that table.  No watermark: late rows are kept.
+    only scans that table.  ``hot`` lists account ids to salt in every
+    micro-batch (for example ``hot_keys`` over the files already landed),
+    so a clearing account's rows spread over ``buckets`` tasks.  No
+    watermark: late rows are kept.
     """
     owners = enriched_accounts(accounts, customers)
     if owners_path:
         write_table(owners, owners_path)
         owners = transactions.sparkSession.read.parquet(owners_path)
-    return clean_transactions(transactions).join(owners, "account_id", "inner").select(*LEDGER_COLUMNS)
+    rows = skew_join(clean_transactions(transactions), owners, "account_id", hot=hot or [], buckets=buckets)
+    return rows.select(*LEDGER_COLUMNS)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):

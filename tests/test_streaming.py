@@ -95,3 +95,14 @@ def test_watermarked_flows_finalise_months_and_drop_late_rows(spark, scratch):
     # withdrawals and the March 2023 row of the last delivery arrive too late and are dropped;
     # February itself is still open.
     assert got == Counter([("acc_001", "2024-01", D("1500.00"), D("0.00"))])
+
+
+def test_salted_stream_ledger_equals_the_batch_ledger(spark, scratch):
+    t = tables(spark)
+    landing, sink, ckpt = (os.path.join(scratch, x) for x in ("landing", "sink", "ckpt"))
+    _land(spark, landing, [0, 1, 2])
+    stream = read_transactions(spark, f"{landing}/*", max_files_per_trigger=2)
+    rows = ledger_stream(stream, t["accounts"], t["customers"], hot=["acc_001", "acc_002"], buckets=4)
+    append_to_table(rows, sink, ckpt).awaitTermination()
+    cols = ["transaction_id", "account_id", "amount", "year_month", "customer_name"]
+    assert _counter(spark.read.parquet(sink), cols) == _counter(_batch(spark, lambda x: x), cols)
