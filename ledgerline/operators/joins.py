@@ -39,18 +39,16 @@ def hot_keys(
     count aggregates partially on the map side, so a hot key reaches the
     shuffle as one row per map task, and only the heaviest ``max_keys``
     counts come back to the driver: the list is bounded at any scale.  A
-    positive ``share`` also requires that fraction of all rows (one more
-    count of the key column).  A table with fewer than ``min_rows`` rows
-    has no hot key; pass tables as read, so that this first row count comes
-    from file metadata.
+    positive ``share`` also requires that fraction of all rows.  A table
+    with fewer than ``min_rows`` rows has no hot key; pass tables as read,
+    so that this first row count comes from file metadata.
     """
-    if df.count() < min_rows:
+    rows = df.count()
+    if rows < min_rows:
         return []
     keys = df.select(key).where(F.col(key).isNotNull())
     heaviest = keys.groupBy(key).count().orderBy(F.desc("count"), F.col(key)).limit(max_keys).collect()
-    floor = min_rows
-    if heaviest and heaviest[0]["count"] >= min_rows and share > 0:
-        floor = max(min_rows, share * keys.count())
+    floor = max(min_rows, share * rows)
     return [row[key] for row in heaviest if row["count"] >= floor]
 
 
