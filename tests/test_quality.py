@@ -148,3 +148,9 @@ def test_approximate_reports_stay_within_their_bounds(spark):
             lo = values[max(0, math.ceil((q - 0.01) * n) - 1)]
             hi = values[min(n - 1, math.ceil((q + 0.01) * n) - 1)]
             assert lo <= got <= hi
+
+
+def test_nan_counts_as_missing_in_float_columns(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", float("nan")), ("c", None)], "k string, x double")
+    assert sorted(r["k"] for r in complete_rows(df).collect()) == ["a"]
+    assert sorted((r["k"], list(r["null_columns"])) for r in incomplete_rows(df).collect()) == [("b", ["x"]), ("c", ["x"])]
