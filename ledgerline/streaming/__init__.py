@@ -7,6 +7,7 @@ from ledgerline.streaming.ledger_stream import (
     read_latest,
     read_transaction_csv,
     read_transactions,
+    snapshot_latest,
     upsert_changes,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_latest",
     "read_transaction_csv",
     "read_transactions",
+    "snapshot_latest",
     "upsert_changes",
 ]

@@ -127,12 +127,37 @@ def upsert_changes(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_latest(spark: SparkSession, changes: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each group in a changelog written by ``upsert_changes``."""
-    log = spark.read.parquet(changes)
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in (*keys, EPOCH)]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values], F.col(EPOCH)), F.col(EPOCH)).alias("_v")
+    )
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{EPOCH}").alias(EPOCH))
+
+
+def read_latest(spark: SparkSession, changes: str, keys: Sequence[str], *, snapshot: str | None = None) -> DataFrame:
+    """The newest version of each group in a changelog written by ``upsert_changes``.
+
+    With ``snapshot`` (written by ``snapshot_latest``) only the epochs after
+    the snapshot are read from the changelog.
+    """
+    log = spark.read.parquet(changes)
+    if snapshot:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max(EPOCH)).first()[0]
+        log = base.unionByName(log.where(F.col(EPOCH) > upto)) if upto is not None else log
+    return _latest(log, keys).drop(EPOCH)
+
+
+def snapshot_latest(spark: SparkSession, changes: str, keys: Sequence[str], destination: str) -> DataFrame:
+    """Write the newest version of each group, with the epoch it came from, to ``destination``.
+
+    Later reads pass it as ``read_latest(snapshot=...)`` and skip every epoch
+    it already covers, so reading a long-running changelog stays cheap.
+    Returns the snapshot read back.
+    """
+    write_table(_latest(spark.read.parquet(changes), keys), destination)
+    return spark.read.parquet(destination)
 
 
 def monthly_flows_finalised(ledger: DataFrame, lateness: str = "31 days") -> DataFrame:

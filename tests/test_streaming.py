@@ -106,3 +106,26 @@ def test_salted_stream_ledger_equals_the_batch_ledger(spark, scratch):
     append_to_table(rows, sink, ckpt).awaitTermination()
     cols = ["transaction_id", "account_id", "amount", "year_month", "customer_name"]
     assert _counter(spark.read.parquet(sink), cols) == _counter(_batch(spark, lambda x: x), cols)
+
+
+def test_changelog_snapshot_then_newer_epochs_equal_the_full_read(spark, scratch):
+    from ledgerline.streaming import snapshot_latest
+
+    t = tables(spark)
+    landing, changes, ckpt = (os.path.join(scratch, x) for x in ("landing", "changes", "ckpt"))
+
+    def run_once():
+        stream = ledger_stream(read_transactions(spark, f"{landing}/*", max_files_per_trigger=1), t["accounts"], t["customers"])
+        upsert_changes(monthly_flows(stream), changes, ckpt).awaitTermination()
+
+    _land(spark, landing, [0, 1])
+    run_once()
+    snapshot = os.path.join(scratch, "snapshot")
+    snapshot_latest(spark, changes, ["account_id", "year_month"], snapshot)
+    _land(spark, landing, [2])
+    run_once()
+    keys = ["account_id", "year_month"]
+    full = read_latest(spark, changes, keys)
+    cols = full.columns
+    assert _counter(read_latest(spark, changes, keys, snapshot=snapshot), cols) == _counter(full, cols)
+    assert _counter(full, cols) == _counter(_batch(spark, monthly_flows), cols)
