@@ -61,3 +61,16 @@ def test_no_python_runs_per_row(spark, query):
     text = plan_text(query(spark, folder("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+def test_hot_keys_join_on_key_and_salt(spark, no_broadcast):
+    from ledgerline.plans.ledger import join_ledger
+    from ledgerline.plans.tables import load_sources
+
+    t = load_sources(spark, folder("sf0.01"))
+    ledger = join_ledger(t["transactions"], t["accounts"], t["customers"], min_rows=100, share=0.005, buckets=8)
+    text = plan_text(ledger)
+    head = text.split("\n\n")[0]
+    assert "Generate" in head
+    joins = [block for block in text.split("\n\n") if "SortMergeJoin" in block and "Left keys" in block]
+    assert any("__salt" in block for block in joins)
