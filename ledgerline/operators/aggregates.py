@@ -40,14 +40,17 @@ def customer_activity(ledger: DataFrame) -> DataFrame:
     )
 
 
-def monthly_balances(ledger: DataFrame, grain: str = "transaction") -> DataFrame:
+def monthly_balances(ledger: DataFrame, grain: str = "transaction", *, normalise: bool = False) -> DataFrame:
     """Summed balance per account type per month.
 
     With ``grain='transaction'`` (the published report) every ledger row
     adds its account's balance, so an account counts once per transaction.
     With ``grain='account'`` each distinct (account_id, balance) of the
-    group counts once.
+    group counts once.  With ``normalise`` account types are trimmed and
+    lower-cased first, so 'Savings', ' savings' and 'savings' are one group.
     """
+    if normalise:
+        ledger = ledger.withColumn("account_type", F.lower(F.trim(F.col("account_type"))))
     if grain == "transaction":
         rows = ledger
     elif grain == "account":

@@ -129,6 +129,10 @@ TOTAL_BALANCE_BY_ACCOUNT_TYPE_SQL = f"""WITH {LEDGER_CTE}
 SELECT account_type, year_month, CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance
 FROM ledger GROUP BY account_type, year_month"""
 
+NORMALISED_ACCOUNT_TYPE_BALANCES_SQL = f"""WITH {LEDGER_CTE}
+SELECT lower(trim(account_type)) AS account_type, year_month, CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance
+FROM ledger GROUP BY 1, year_month"""
+
 BALANCE_BY_ACCOUNT_TYPE_PER_ACCOUNT_SQL = f"""WITH {LEDGER_CTE}
 SELECT account_type, year_month, CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance
 FROM (SELECT DISTINCT account_type, year_month, account_id, balance FROM ledger)
@@ -502,6 +506,11 @@ def total_balance_by_account_type(spark: SparkSession, folder: str) -> DataFrame
     return monthly_balances(ledger(spark, folder), grain="transaction")
 
 
+def normalised_account_type_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance per month per account type trimmed and lower-cased, once per ledger row."""
+    return monthly_balances(ledger(spark, folder), grain="transaction", normalise=True)
+
+
 def balance_by_account_type_per_account(spark: SparkSession, folder: str) -> DataFrame:
     """Balance per account type per month, once per active (account, balance)."""
     return monthly_balances(ledger(spark, folder), grain="account")
