@@ -219,3 +219,25 @@ def test_job_can_partition_a_report_without_changing_it(spark, scratch):
     b = {tuple(r) for r in run(spark, sources, split, partition_by={"classified_data": ["year_month"]}).collect()}
     assert a == b
     assert os.path.isdir(os.path.join(split["classified_data"], "year_month=2024-01"))
+
+
+def test_run_from_csv_stages_then_reads_only_the_staged_tables(spark, scratch):
+    from ledgerline.plans import run_from_csv
+
+    # Made-up raw deliveries for the test.
+    raw = {
+        "transactions": ["transaction_id,account_id,transaction_date,amount,transaction_type",
+                         "1,a1,2024-01-15,1500.00,deposit", "2,a1,2024-02-30,5.00,deposit", "3,a2,2024-01-20,600.00,Withdrawal"],
+        "accounts": ["account_id,customer_id,account_type,balance", "a1,c1,checking,10.00", "a2,c2,savings,n/a"],
+        "customers": ["customer_id,customer_name,join_date", 'c1,"Doe, Jane",2020-01-01', "c2,Roe,2021-01-01"],
+    }
+    csv = {}
+    for name, lines in raw.items():
+        csv[name] = os.path.join(scratch, "raw", name)
+        write_lines(csv[name], "part.csv", lines)
+    staged = {name: os.path.join(scratch, "staged", name) for name in raw}
+    dests = {n: os.path.join(scratch, "out", n) for n in PUBLISHED_REPORTS}
+    got = {r["table_name"]: (r["row_count"], r["control_total"]) for r in run_from_csv(spark, csv, staged, dests).collect()}
+    # Only transaction 1 survives: 2 has an impossible date, 3 belongs to an account without a balance.
+    assert got["classified_data"] == (1, D("1500.000000"))
+    assert spark.read.parquet(staged["transactions"]).count() == 3
