@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--dest", action="append", help="report=destination")
     job.add_argument("--format", default="parquet", help="table format of the reports (parquet or delta)")
     job.add_argument("--quarantine", help="destination for the transactions cleaning drops")
+    job.add_argument("--partition", action="append", help="report=column[,column...] to partition a report by")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
                 _pairs(args.dest, PUBLISHED_REPORTS, "--dest"),
                 fmt=args.format,
                 quarantine=args.quarantine,
+                partition_by={k: v.split(",") for k, v in _pairs(args.partition, PUBLISHED_REPORTS, "--partition").items()},
             )
             summary.show(truncate=False)
     finally:

@@ -37,7 +37,7 @@ def test_stage_then_run(scratch):
         stage += ["--source", f"{name}={scratch}/raw/{name}", "--dest", f"{name}={scratch}/staged/{name}"]
     done = _cli(stage, scratch)
     assert done.returncode == 0, done.stderr[-2000:]
-    job = ["run", "--quarantine", f"{scratch}/out/quarantine"]
+    job = ["run", "--quarantine", f"{scratch}/out/quarantine", "--partition", "classified_data=year_month"]
     for name in FILES:
         job += ["--source", f"{name}={scratch}/staged/{name}"]
     for report in ["classified_data", "weekly_aggregates", "largest_transactions", "total_deposits_withdrawals",
@@ -47,3 +47,4 @@ def test_stage_then_run(scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     assert "classified_data" in done.stdout and "2300.000000" in done.stdout
     assert os.path.exists(f"{scratch}/out/avg_transaction_per_customer/_SUCCESS")
+    assert os.path.isdir(f"{scratch}/out/classified_data/year_month=2024-01")
