@@ -67,6 +67,7 @@ def document_pieces(
                 found = pd.DataFrame(dict(zip(("piece", "start", "length", "ids_crc32"), columns[1:])))
                 found.insert(0, "doc_id", part["doc_id"].to_numpy()[columns[0]])
                 yield found
+        encoder.forget()
 
     kind = documents.schema[id_column].dataType.simpleString()
     texts = documents.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))

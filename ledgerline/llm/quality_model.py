@@ -121,16 +121,21 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Qual
 
 def _train_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fit one model to all rows (draw, label, text) of a task."""
-    found = []
+    # One buffer for all documents: it goes back to the system when the task ends.
+    features, shares, rows = bytearray(), bytearray(), []
     for batch in batches:
         for draw, label, text in zip(batch["draw"], batch["label"], batch["text"]):
             counts = np.zeros(VECTORS, np.int64)
-            for features in text_features(text.encode("utf-8", "replace")):
-                counts += np.bincount(features, minlength=VECTORS)
+            for block in text_features(text.encode("utf-8", "replace")):
+                counts += np.bincount(block, minlength=VECTORS)
             used = np.flatnonzero(counts)
-            found.append((draw, label, used.astype(np.uint16), (counts[used] / max(1, counts.sum())).astype(np.float32)))
-    found.sort(key=lambda row: (row[0], row[1], len(row[2])))  # the same order whatever the partitioning
-    model = train([row[2:] for row in found], np.array([row[1] for row in found], np.int64))
+            rows.append((draw, label, len(features) // 2, len(used)))
+            features += used.astype("<u2").tobytes()
+            shares += (counts[used] / max(1, counts.sum())).astype("<f4").tobytes()
+    rows.sort(key=lambda row: (row[0], row[1], row[3]))  # the same order whatever the partitioning
+    numbers, values = np.frombuffer(features, "<u2"), np.frombuffer(shares, "<f4")
+    documents = [(numbers[at : at + n], values[at : at + n]) for _, _, at, n in rows]
+    model = train(documents, np.array([label for _, label, _, _ in rows], np.int64))
     yield pd.DataFrame({"weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias]})
 
 

@@ -81,6 +81,7 @@ def token_sequences(
                 if n >= BLOCK_IDS:
                     yield from packed(waiting, first)
                     first, waiting, n = first + len(waiting), [], 0
+        encoder.forget()
         if waiting:
             yield from packed(waiting, first)
 

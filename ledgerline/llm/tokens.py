@@ -55,6 +55,10 @@ class TextEncoder:
         self._learn(list(new))
         return [self._joined(text, words) for text, words in zip(texts, split)]
 
+    def forget(self) -> None:
+        """Free the memory of remembered words; idle workers stay alive between tasks."""
+        self.known = {}
+
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text), self.kind)
 
