@@ -36,7 +36,7 @@ WINDOW = 13
 #: Words that name a symbol start: two before it, which decide on it, and those after.
 CONTEXT = 6
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 6_000_000
 #: Stands for a null id, after all others.
 NO_ID = np.iinfo(np.int64).max
 
