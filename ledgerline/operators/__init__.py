@@ -27,7 +27,6 @@ from ledgerline.operators.cleaning import (
     with_month,
     with_week,
 )
-from ledgerline.operators.joins import attach_accounts, attach_customers, hot_keys, skew_join
 from ledgerline.operators.quality import (
     accounts_without_customer,
     before_join_date,
@@ -36,6 +35,7 @@ from ledgerline.operators.quality import (
     duplicate_account_keys,
     duplicate_transactions,
     joined_row_counts,
+    ledger_rows_per_account,
     orphan_transactions,
     repeated_keys,
     row_loss_by_stage,
@@ -48,8 +48,6 @@ __all__ = [
     "accounts_without_customer",
     "approx_amount_quantiles",
     "approx_distinct_accounts",
-    "attach_accounts",
-    "attach_customers",
     "before_join_date",
     "class_counts_per_month",
     "classify",
@@ -62,9 +60,9 @@ __all__ = [
     "dormant_accounts",
     "duplicate_account_keys",
     "duplicate_transactions",
-    "hot_keys",
     "incomplete_rows",
     "joined_row_counts",
+    "ledger_rows_per_account",
     "missing_columns",
     "monthly_balances",
     "monthly_flows",
@@ -73,7 +71,6 @@ __all__ = [
     "require_columns",
     "require_tables",
     "row_loss_by_stage",
-    "skew_join",
     "table_status",
     "table_statuses",
     "top_k_per_group",

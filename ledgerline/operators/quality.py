@@ -7,28 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import all_present, normalised_type
 from ledgerline.operators.cleaning import complete_rows
-from ledgerline.operators.joins import hot_keys, skew_join
 
 
-def _hot(table: DataFrame, key: str, skew: dict) -> list:
-    limits = {k: v for k, v in skew.items() if k in ("share", "min_rows", "max_keys")}
-    return hot_keys(table, key, **limits) if skew.get("buckets", 2) > 1 else []
-
-
-def orphan_transactions(transactions: DataFrame, accounts: DataFrame, **skew) -> DataFrame:
+def orphan_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Complete transactions whose account_id matches no complete account (exact match)."""
     keys = complete_rows(accounts).select("account_id").distinct()
-    hot = skew.pop("hot", None)
-    hot = _hot(transactions, "account_id", skew) if hot is None else hot
-    return skew_join(complete_rows(transactions), keys, "account_id", "left_anti", hot=hot, **skew)
+    return complete_rows(transactions).join(keys, "account_id", "left_anti").select(*transactions.columns)
 
 
-def accounts_without_customer(accounts: DataFrame, customers: DataFrame, **skew) -> DataFrame:
+def accounts_without_customer(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Complete accounts whose customer_id matches no complete customer."""
     keys = complete_rows(customers).select("customer_id").distinct()
-    hot = skew.pop("hot", None)
-    hot = _hot(accounts, "customer_id", skew) if hot is None else hot
-    return skew_join(complete_rows(accounts), keys, "customer_id", "left_anti", hot=hot, **skew)
+    return complete_rows(accounts).join(keys, "customer_id", "left_anti").select(*accounts.columns)
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -119,26 +109,32 @@ def before_join_date(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("transaction_date") < F.col("join_date"))
 
 
-def joined_row_counts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row: with_account and ledger, the row counts of the two joins, without running them.
+def ledger_rows_per_account(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per account_id: ``account_rows``, and ``ledger_rows`` that each of its transactions has in the ledger.
 
-    Complete transactions are counted per account_id, account rows per
-    account_id (with how many complete customer rows each one matches), and
-    the products are summed.  Every join here is between per-key counts,
-    so no hot key or repeated row reaches a task in bulk.
+    An account row counts once for every complete customer row of its owner.
     """
-    txn_per_account = complete_rows(transactions).groupBy("account_id").agg(F.count(F.lit(1)).alias("t"))
-    cust_per_id = complete_rows(customers).groupBy("customer_id").agg(F.count(F.lit(1)).alias("c"))
-    acct_mult = (
+    per_customer = complete_rows(customers).groupBy("customer_id").agg(F.count(F.lit(1)).alias("c"))
+    return (
         complete_rows(accounts)
         .select("account_id", "customer_id")
-        .join(cust_per_id, "customer_id", "left")
+        .join(per_customer, "customer_id", "left")
         .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("a"), F.sum(F.coalesce(F.col("c"), F.lit(0))).alias("ac"))
+        .agg(F.count(F.lit(1)).alias("account_rows"), F.sum(F.coalesce(F.col("c"), F.lit(0))).alias("ledger_rows"))
     )
-    return txn_per_account.join(acct_mult, "account_id").agg(
-        F.coalesce(F.sum(F.col("t") * F.col("a")), F.lit(0)).cast("bigint").alias("with_account"),
-        F.coalesce(F.sum(F.col("t") * F.col("ac")), F.lit(0)).cast("bigint").alias("ledger"),
+
+
+def joined_row_counts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row: with_account and ledger, the row counts of the two joins, without running them.
+
+    Complete transactions are counted per account_id, and the counts are
+    multiplied by the account's rows and summed.  Every join here is between
+    per-key counts, so no hot key or repeated row reaches a task in bulk.
+    """
+    per_account = complete_rows(transactions).groupBy("account_id").agg(F.count(F.lit(1)).alias("t"))
+    return per_account.join(ledger_rows_per_account(accounts, customers), "account_id").agg(
+        F.coalesce(F.sum(F.col("t") * F.col("account_rows")), F.lit(0)).cast("bigint").alias("with_account"),
+        F.coalesce(F.sum(F.col("t") * F.col("ledger_rows")), F.lit(0)).cast("bigint").alias("ledger"),
     )
 
 

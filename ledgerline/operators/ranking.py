@@ -16,37 +16,15 @@ def _order_columns(df: DataFrame, amount: str, tie: str) -> list[str]:
     return [amount, tie] + [c for c in df.columns if c not in (amount, tie)]
 
 
-def top_per_group(
-    df: DataFrame,
-    group: str,
-    amount: str = "amount",
-    tie: str = "transaction_id",
-    *,
-    few_groups: bool = True,
-) -> DataFrame:
+def top_per_group(df: DataFrame, group: str, amount: str = "amount", tie: str = "transaction_id") -> DataFrame:
     """The single largest row of each ``group`` value, returned whole.
 
-    Two passes, neither of which sorts or shuffles the input rows:
-
-    1. a hash aggregation finds each group's largest amount (partial on the
-       map side, one row per group);
-    2. the rows carrying their group's largest amount are picked with a
-       map-side join against those maxima, and the tie-break - smallest
-       ``tie`` in string order, then the smallest row - is a ``min`` over a
-       struct of only those tied rows.
-
-    With ``few_groups`` (the default) the maxima are broadcast; use it when
-    the number of groups is bounded by construction, as for amount classes
-    or calendar months.  Otherwise Spark's size-checked planner decides.
-    A streaming input takes the single aggregation of ``_min_row_per_group``.
+    Reads the input once; at most one row per group leaves each map task.  A
+    streaming input takes the aggregation of ``_min_row_per_group``.
     """
     if df.isStreaming:
         return _min_row_per_group(df, group, amount, tie)
-    maxima = df.groupBy(group).agg(F.max(amount).alias(_BEST))
-    if few_groups:
-        maxima = F.broadcast(maxima)
-    on = df[group].eqNullSafe(maxima[group]) & df[amount].eqNullSafe(maxima[_BEST])
-    return _min_row_per_group(df.join(maxima, on, "left_semi"), group, amount, tie)
+    return top_k_per_group(df, group, 1, amount, tie, _BEST).select(*df.columns)
 
 
 def _min_row_per_group(df: DataFrame, group: str, amount: str, tie: str) -> DataFrame:

@@ -10,8 +10,6 @@ from ledgerline.plans.reports import (
     classified_reports,
     enrichment_reports,
     summarise,
-    summarise_analysis,
-    summarise_enrichment,
 )
 
 __all__ = [
@@ -30,6 +28,4 @@ __all__ = [
     "run_from_csv",
     "run_tables",
     "summarise",
-    "summarise_analysis",
-    "summarise_enrichment",
 ]

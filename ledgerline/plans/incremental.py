@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.aggregates import monthly_flows
+from ledgerline.sources.parquet import has_files
 from ledgerline.sources.sinks import write_table
 
 FLOW_COLUMNS = ["account_id", "year_month", "total_deposit", "total_withdrawal"]
@@ -37,22 +38,28 @@ def read_monthly_flows(spark: SparkSession, path: str) -> DataFrame:
 def merge_monthly_flows(spark: SparkSession, path: str, batch_ledger: DataFrame, work_path: str) -> DataFrame:
     """Upsert the totals of ``batch_ledger`` into the report stored at ``path``.
 
-    ``work_path`` is a fresh folder for the merged months; the stored
-    report is never read and overwritten by the same job.  Returns the
-    stored report read back.
+    ``work_path`` belongs to the batch.  The merged months are written there
+    in full before the stored report changes.  If a merge stopped, run it
+    again with the same ``work_path``: months that were merged already are
+    only put in place, so the batch never counts twice.  Returns the stored
+    report read back.
     """
-    batch = monthly_flows(batch_ledger, "account_id")
-    touched = batch.select("year_month").distinct()
-    current = read_monthly_flows(spark, path).join(touched, "year_month", "left_semi")
-    merged = (
-        current.select(*FLOW_COLUMNS)
-        .unionByName(batch.select(*FLOW_COLUMNS))
-        .groupBy("account_id", "year_month")
-        .agg(
-            F.sum("total_deposit").cast("decimal(28,2)").alias("total_deposit"),
-            F.sum("total_withdrawal").cast("decimal(28,2)").alias("total_withdrawal"),
+    batch_path, merged_path, ready_path = (f"{work_path}/{part}" for part in ("batch", "merged", "ready"))
+    if not has_files(spark, ready_path):
+        write_table(monthly_flows(batch_ledger, "account_id").select(*FLOW_COLUMNS), batch_path)
+        batch = spark.read.parquet(batch_path)
+        months = [row[0] for row in batch.select("year_month").distinct().collect()]  # one row per calendar month
+        merged = (
+            read_monthly_flows(spark, path)
+            .where(F.col("year_month").isin(months))
+            .unionByName(batch)
+            .groupBy("account_id", "year_month")
+            .agg(
+                F.sum("total_deposit").cast("decimal(28,2)").alias("total_deposit"),
+                F.sum("total_withdrawal").cast("decimal(28,2)").alias("total_withdrawal"),
+            )
         )
-    )
-    write_table(merged.select(*FLOW_COLUMNS), work_path, partition_by=["year_month"])
-    write_table(spark.read.parquet(work_path).select(*FLOW_COLUMNS), path, partition_by=["year_month"], options=_DYNAMIC)
+        write_table(merged.select(*FLOW_COLUMNS), merged_path, partition_by=["year_month"])
+        write_table(spark.range(1), ready_path)
+    write_table(read_monthly_flows(spark, merged_path), path, partition_by=["year_month"], options=_DYNAMIC)
     return read_monthly_flows(spark, path)

@@ -35,7 +35,7 @@ from ledgerline.plans.reports import PUBLISHED_REPORTS, analysis_reports, classi
 from ledgerline.schemas import SOURCE_TABLES
 from ledgerline.sources.csv import stage_all
 from ledgerline.sources.parquet import read_tables
-from ledgerline.sources.sinks import check_destinations, ensure_format, read_written, write_table
+from ledgerline.sources.sinks import WriteOutcome, check_destinations, ensure_format, read_written, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,43 @@ def ledger_is_empty(tables: Mapping[str, DataFrame]) -> bool:
     return counts is None or counts["ledger"] == 0
 
 
+def write_reports(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    destinations: Mapping[str, str | None],
+    *,
+    fmt: str = "parquet",
+    partition_by: Mapping[str, list[str]] | None = None,
+) -> None:
+    """Write the six reports: classified_data first, the others from what was written."""
+    parts = partition_by or {}
+    classified = classify(build_ledger(tables, check=False))
+    write_table(classified, str(destinations["classified_data"]), fmt=fmt, partition_by=parts.get("classified_data", ()))
+    log.info("wrote classified_data to %s", destinations["classified_data"])
+    written = read_written(spark, str(destinations["classified_data"]), fmt).select(*classified.columns)
+
+    derived = {**classified_reports(written), **analysis_reports(written)}
+    run_concurrently(
+        [
+            lambda name=name: write_table(derived[name], str(destinations[name]), fmt=fmt, partition_by=parts.get(name, ()))
+            for name in PUBLISHED_REPORTS[1:]
+        ]
+    )
+    log.info("wrote %s", ", ".join(PUBLISHED_REPORTS[1:]))
+
+
+def export(
+    spark: SparkSession, tables: Mapping[str, DataFrame], destinations: Mapping[str, str | None], *, fmt: str = "parquet"
+) -> list[WriteOutcome]:
+    """Write the six reports, or none if the ledger has no rows: then every destination stays as it was."""
+    check_destinations(PUBLISHED_REPORTS, destinations)
+    ensure_format(spark, fmt)
+    status = "skipped" if ledger_is_empty(tables) else "written"
+    if status == "written":
+        write_reports(spark, tables, destinations, fmt=fmt)
+    return [WriteOutcome(name, str(destinations[name]), status) for name in PUBLISHED_REPORTS]
+
+
 def run_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -54,7 +91,6 @@ def run_tables(
     fmt: str = "parquet",
     quarantine: str | None = None,
     partition_by: Mapping[str, list[str]] | None = None,
-    **skew,
 ) -> DataFrame:
     """Run the job on already loaded tables; returns table_name, row_count, control_total per report.
 
@@ -64,7 +100,6 @@ def run_tables(
     year_month, so monthly readers prune files); reports are unpartitioned
     by default.
     """
-    parts = partition_by or {}
     check_destinations(PUBLISHED_REPORTS, destinations)
     ensure_format(spark, fmt)
     require_tables(tables, SOURCE_TABLES)
@@ -73,21 +108,7 @@ def run_tables(
     log.info("inputs checked; ledger has rows")
     if quarantine:
         write_table(incomplete_rows(tables["transactions"]), quarantine, fmt=fmt)
-
-    classified = classify(build_ledger(tables, check=False, **skew))
-    write_table(classified, str(destinations["classified_data"]), fmt=fmt, partition_by=parts.get("classified_data", ()))
-    log.info("wrote classified_data to %s", destinations["classified_data"])
-    written = read_written(spark, str(destinations["classified_data"]), fmt).select(*classified.columns)
-
-    derived = {**classified_reports(written), **analysis_reports(written)}
-    run_concurrently(
-        [
-            lambda name=name: write_table(derived[name], str(destinations[name]), fmt=fmt, partition_by=parts.get(name, ()))
-            for name in PUBLISHED_REPORTS[1:]
-        ]
-    )
-    log.info("wrote %s", ", ".join(PUBLISHED_REPORTS[1:]))
-
+    write_reports(spark, tables, destinations, fmt=fmt, partition_by=partition_by)
     back = {name: read_written(spark, str(destinations[name]), fmt) for name in PUBLISHED_REPORTS}
     return summarise(back, label="table_name", scale=6)
 
@@ -100,13 +121,12 @@ def run(
     fmt: str = "parquet",
     quarantine: str | None = None,
     partition_by: Mapping[str, list[str]] | None = None,
-    **skew,
 ) -> DataFrame:
     """Load the staged tables at ``sources`` and run the whole job (see the module docstring)."""
     check_destinations(PUBLISHED_REPORTS, destinations)
     ensure_format(spark, fmt)
     tables = read_tables(spark, sources)
-    return run_tables(spark, tables, destinations, fmt=fmt, quarantine=quarantine, partition_by=partition_by, **skew)
+    return run_tables(spark, tables, destinations, fmt=fmt, quarantine=quarantine, partition_by=partition_by)
 
 
 def run_from_csv(
@@ -116,7 +136,7 @@ def run_from_csv(
     destinations: Mapping[str, str | None],
     *,
     fmt: str = "parquet",
-    **skew,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Stage the raw CSV deliveries as Parquet, then run the job on the staged tables only."""
     check_destinations(PUBLISHED_REPORTS, destinations)
@@ -124,4 +144,4 @@ def run_from_csv(
     report = stage_all(spark, csv_paths, staged)
     if report.skipped:
         raise TableCheckError(report.skipped[0], "missing")
-    return run(spark, staged, destinations, fmt=fmt, **skew)
+    return run(spark, staged, destinations, fmt=fmt, quarantine=quarantine)

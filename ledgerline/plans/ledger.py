@@ -8,7 +8,8 @@ Join order: accounts are enriched with their customers first, then the
 transactions are joined to the enriched accounts.  Inner joins commute, so
 the rows are the same as joining transactions to accounts and then to
 customers, but the largest table is shuffled once instead of twice.  Both
-joins salt their hottest keys (see ``ledgerline.operators.joins``).
+sides of the last join are plain shuffles, so adaptive execution can split a
+clearing account that holds a large share of the transactions.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ledgerline.operators.aggregates import monthly_flows
 from ledgerline.operators.checks import require_tables
 from ledgerline.operators.cleaning import complete_rows, dates_to_timestamps, with_month
-from ledgerline.operators.joins import DEFAULT_SALT_BUCKETS, hot_keys, skew_join
+from ledgerline.operators.quality import ledger_rows_per_account
 from ledgerline.schemas import ACCOUNTS, CUSTOMERS, LEDGER_COLUMNS, SOURCE_TABLES, TRANSACTIONS, date_columns
 
 
@@ -46,43 +49,42 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     return _complete_and_dated(customers, CUSTOMERS)
 
 
-def enriched_accounts(accounts: DataFrame, customers: DataFrame, *, hot: list | None = None, **skew) -> DataFrame:
-    """Complete accounts joined to complete customers on customer_id.
+def enriched_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Complete accounts joined to complete customers on customer_id."""
+    return clean_accounts(accounts).join(clean_customers(customers), "customer_id")
 
-    Hot owners are looked up on ``accounts`` as given unless ``hot`` lists them.
-    """
-    if hot is None and skew.get("buckets", DEFAULT_SALT_BUCKETS) > 1:
-        limits = {k: v for k, v in skew.items() if k in ("share", "min_rows", "max_keys")}
-        hot = hot_keys(accounts, "customer_id", **limits)
-    return skew_join(clean_accounts(accounts), clean_customers(customers), "customer_id", hot=hot or [], **skew)
-
-
-def join_ledger(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, **skew) -> DataFrame:
-    """Clean and join the three tables, without the non-empty gate.
 
-    Hot keys are looked up on the raw key columns (one narrow scan each),
-    which is enough to decide what to salt.
-    """
-    salting = skew.get("buckets", DEFAULT_SALT_BUCKETS) > 1
-    limits = {k: v for k, v in skew.items() if k in ("share", "min_rows", "max_keys")}
-    hot_accounts = hot_keys(transactions, "account_id", **limits) if salting else []
-    hot_owners = hot_keys(accounts, "customer_id", **limits) if salting else []
-    owners = enriched_accounts(accounts, customers, hot=hot_owners, **skew)
-    return skew_join(clean_transactions(transactions), owners, "account_id", hot=hot_accounts, **skew).select(
-        *LEDGER_COLUMNS
-    )
+def join_ledger(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean and join the three tables, without the non-empty gate."""
+    owners = enriched_accounts(accounts, customers)
+    return clean_transactions(transactions).join(owners, "account_id").select(*LEDGER_COLUMNS)
 
 
-def build_ledger(tables: Mapping[str, DataFrame | None], *, check: bool = True, **skew) -> DataFrame:
+def build_ledger(tables: Mapping[str, DataFrame | None], *, check: bool = True) -> DataFrame:
     """The denormalised ledger, one row per matching (transaction, account, customer).
 
     ``tables`` holds 'transactions', 'accounts' and 'customers'.  With
     ``check`` the first missing or empty input raises before anything else
-    runs.  Keyword arguments tune hot-key salting (``buckets``, ``share``,
-    ``min_rows``, ``max_keys``); looking up hot keys runs a row count and,
-    for tables large enough to have any, one small job per join when the
-    ledger is built.
+    runs.
     """
     if check:
         require_tables(tables, SOURCE_TABLES)
-    return join_ledger(tables["transactions"], tables["accounts"], tables["customers"], **skew)
+    return join_ledger(tables["transactions"], tables["accounts"], tables["customers"])
+
+
+def account_flows(tables: Mapping[str, DataFrame | None], *, normalise: bool = False) -> DataFrame:
+    """``monthly_flows(build_ledger(tables), "account_id")``, summed before the join.
+
+    Transactions are totalled per account and month first.  Those few rows
+    are joined to the accounts and multiplied by the number of ledger rows
+    that each transaction of the account has, so no account's transactions
+    ever meet in one task.
+    """
+    require_tables(tables, SOURCE_TABLES)
+    totals = monthly_flows(clean_transactions(tables["transactions"]), "account_id", normalise=normalise)
+    times = ledger_rows_per_account(clean_accounts(tables["accounts"]), clean_customers(tables["customers"]))
+    return totals.join(times.where("ledger_rows > 0"), "account_id").select(
+        "account_id",
+        "year_month",
+        *[(F.col(c) * F.col("ledger_rows")).cast("decimal(28,2)").alias(c) for c in ("total_deposit", "total_withdrawal")],
+    )

@@ -33,7 +33,6 @@ from ledgerline.operators.cleaning import (
     with_month,
     with_week,
 )
-from ledgerline.operators.joins import hot_keys, skew_join
 from ledgerline.operators.quality import (
     accounts_without_customer,
     before_join_date,
@@ -41,29 +40,30 @@ from ledgerline.operators.quality import (
     dormant_accounts,
     duplicate_account_keys,
     duplicate_transactions,
+    joined_row_counts,
     orphan_transactions,
     row_loss_by_stage,
     type_mapping,
     unrecognised_types,
 )
 from ledgerline.operators.ranking import top_k_per_group, top_per_group
+from ledgerline.concurrency import run_concurrently
 from ledgerline.errors import TableCheckError
 from ledgerline.functions.columns import ASCII_LETTERS, FULL_WIDTH_LETTERS
-from ledgerline.plans.job import ledger_is_empty, run
-from ledgerline.plans.ledger import build_ledger, join_ledger
+from ledgerline.plans.job import export, ledger_is_empty, run
+from ledgerline.plans.ledger import account_flows, build_ledger
 from ledgerline.plans.reports import (
     PUBLISHED_REPORTS,
     analysis_reports,
-    enrichment_reports,
-    summarise_analysis,
-    summarise_enrichment,
+    classified_reports,
+    summarise,
 )
 from ledgerline.plans.workspace import run_folder
 from ledgerline.plans.tables import load, load_lines, load_sources, source_paths
-from ledgerline.schemas import ANALYSIS_COLUMNS, SOURCE_TABLES, TRANSACTIONS
-from ledgerline.sources.csv import rejected_lines
-from ledgerline.sources.parquet import read_table, read_tables
-from ledgerline.sources.sinks import outcome_report, write_tables
+from ledgerline.schemas import ANALYSIS_COLUMNS, SCHEMAS, SOURCE_TABLES, TRANSACTIONS
+from ledgerline.sources.csv import quarantine_rejected_lines
+from ledgerline.sources.parquet import has_files, read_table, read_tables
+from ledgerline.sources.sinks import outcome_report, write_table
 
 # --- the same results as DuckDB statements -------------------------------------------
 
@@ -389,9 +389,14 @@ def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Status ('ok', 'empty', 'missing') of the three inputs and the ledger built from them."""
-    tables = load_sources(spark, folder)
-    tables["ledger"] = join_ledger(tables["transactions"], tables["accounts"], tables["customers"])
-    return table_statuses(spark, tables, ["transactions", "accounts", "customers", "ledger"])
+    tables: dict[str, DataFrame | None] = {}
+    for name, path in source_paths(folder).items():
+        tables[name] = read_table(spark, path, SCHEMAS[name]) if has_files(spark, path) else None
+    tables = {name: tables[name] for name in SOURCE_TABLES}
+    if all(df is not None for df in tables.values()):
+        # The ledger has rows if the count of its rows, made from counts per key, is positive.
+        tables["ledger"] = joined_row_counts(*tables.values()).where("ledger > 0")
+    return table_statuses(spark, tables, [*SOURCE_TABLES, "ledger"])
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,8 +420,10 @@ def complete_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_incomplete_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions that cleaning drops, with the names of their null columns."""
-    return incomplete_rows(load(spark, folder, "transactions"))
+    """Transactions that cleaning drops, with the names of their null columns, written as a table and read back."""
+    path = f"{run_folder(spark)}/quarantine/transactions"
+    write_table(incomplete_rows(load(spark, folder, "transactions")), path)
+    return spark.read.parquet(path)
 
 
 def dates_to_timestamps_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,9 +448,7 @@ def classify_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Complete transactions paired with their complete account rows."""
-    raw = load(spark, folder, "transactions")
-    hot = hot_keys(raw, "account_id")
-    return skew_join(complete_rows(raw), complete_accounts(spark, folder), "account_id", hot=hot)
+    return complete_transactions(spark, folder).join(complete_accounts(spark, folder), "account_id")
 
 
 def join_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,11 +456,8 @@ def join_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     Joins accounts to customers first so the transactions are shuffled once.
     """
-    raw_accounts, raw_transactions = load(spark, folder, "accounts"), load(spark, folder, "transactions")
-    owners = skew_join(
-        complete_rows(raw_accounts), complete_customers(spark, folder), "customer_id", hot=hot_keys(raw_accounts, "customer_id")
-    )
-    rows = skew_join(complete_rows(raw_transactions), owners, "account_id", hot=hot_keys(raw_transactions, "account_id"))
+    owners = complete_accounts(spark, folder).join(complete_customers(spark, folder), "customer_id")
+    rows = complete_transactions(spark, folder).join(owners, "account_id")
     return rows.select(
         "customer_id", "account_id", "transaction_id", "transaction_date", "amount", "transaction_type",
         "account_type", "balance", "customer_name", "join_date",
@@ -474,7 +476,7 @@ def classified_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_deposits_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """Published report: deposits and withdrawals per account per month."""
-    return monthly_flows(ledger(spark, folder), "account_id")
+    return account_flows(load_sources(spark, folder))
 
 
 def monthly_flows_per_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,7 +490,7 @@ def normalised_type_flows(spark: SparkSession, folder: str) -> DataFrame:
     Set beside total_deposits_withdrawals, it shows how much money the
     published report leaves out because of spacing and letter forms.
     """
-    return monthly_flows(ledger(spark, folder), "account_id", normalise=True)
+    return account_flows(load_sources(spark, folder), normalise=True)
 
 
 def type_mapping_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -612,13 +614,24 @@ def row_loss_by_stage_query(spark: SparkSession, folder: str) -> DataFrame:
     return row_loss_by_stage(t["transactions"], t["accounts"], t["customers"])
 
 
+def _delivered(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each report to its own folder under ``root``; the written tables."""
+    run_concurrently([lambda n=name, df=df: write_table(df, f"{root}/{n}") for name, df in reports.items()])
+    return {name: spark.read.parquet(f"{root}/{name}") for name in reports}
+
+
 def analysis_reports_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and control total of each analysis report, in one pass over the ledger."""
-    return summarise_analysis(ledger(spark, folder), label="report", scale=6)
+    """Write the three analysis reports; row count and control total of each, read back.
+
+    The ledger is written first, so that the joins run once for all three.
+    """
+    root = run_folder(spark)
+    rows = _delivered(spark, {"ledger": ledger(spark, folder)}, root)["ledger"]
+    return summarise(_delivered(spark, analysis_reports(rows), root))
 
 
 def enrichment_reports_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and control total of each enrichment report, in one pass over the classified rows.
+    """Write the three enrichment reports; row count and control total of each, read back.
 
     Fails first when the ledger would be empty, decided from per-key counts
     rather than by running the joins.
@@ -627,13 +640,15 @@ def enrichment_reports_query(spark: SparkSession, folder: str) -> DataFrame:
     require_tables(tables, SOURCE_TABLES)
     if ledger_is_empty(tables):
         raise TableCheckError("ledger", "empty")
-    classified_rows = classify(build_ledger(tables, check=False))
-    return summarise_enrichment(classified_rows, label="report", scale=2)
+    root = run_folder(spark)
+    written = _delivered(spark, {"classified_data": classify(build_ledger(tables, check=False))}, root)
+    return summarise({**written, **_delivered(spark, classified_reports(written["classified_data"]), root)}, scale=2)
 
 
 def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw transaction lines that are malformed or hold unreadable fields."""
-    return rejected_lines(load_lines(spark, folder, "transaction_lines"))
+    """Raw transaction lines that are malformed or hold unreadable fields, written as a table and read back."""
+    path = f"{run_folder(spark)}/quarantine/transaction_lines"
+    return quarantine_rejected_lines(spark, load_lines(spark, folder, "transaction_lines"), path)
 
 
 def report_destinations(root: str) -> dict[str, str]:
@@ -650,6 +665,5 @@ def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the six reports to a fresh run folder; report, status and row count read back."""
-    reports = {**enrichment_reports(ledger(spark, folder)), **analysis_reports(ledger(spark, folder))}
-    return outcome_report(spark, write_tables(spark, reports, report_destinations(run_folder(spark))))
+    """Write the six reports to a fresh run folder, or skip them if empty; report, status and row count read back."""
+    return outcome_report(spark, export(spark, load_sources(spark, folder), report_destinations(run_folder(spark))))

@@ -4,9 +4,9 @@ Raw files carry a header line, comma-separated fields bound by position,
 ``yyyy-MM-dd`` dates and empty fields for missing values.  The typed read
 follows Spark's permissive CSV rules: a short line is padded with nulls,
 extra fields are ignored, a field that does not parse (an impossible date,
-``abc``, an amount with more integer digits than the declared decimal
-holds) becomes null on its own, and amounts are rounded half-up to the
-declared scale.
+``abc``) becomes null on its own.  An amount counts only in the plain form of
+``AMOUNT_PATTERN``, by which the quarantine judges as well, and is rounded
+half-up to the declared scale.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from ledgerline.concurrency import run_concurrently
 from ledgerline.errors import SourceNotFoundError
 from ledgerline.schemas import SCHEMAS, SOURCE_TABLES
-from ledgerline.sources.parquet import _is_missing_path
+from ledgerline.sources.parquet import _is_missing_path, has_files
 from ledgerline.sources.sinks import write_table
 
 # Reader options for raw deliveries: header line skipped and not checked,
@@ -42,13 +42,30 @@ AMOUNT_PATTERN = r"^-?[0-9]{1,16}(\.[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def amounts_as_text(schema: StructType) -> StructType:
+    """The schema to read files with: amounts stay text until :func:`typed_amounts` converts them."""
+    return StructType([StructField(f.name, StringType() if isinstance(f.dataType, DecimalType) else f.dataType) for f in schema])
+
+
+def typed_amounts(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Turn amounts read as text into the declared decimals; null where the text is no plain amount."""
+    return rows.withColumns(
+        {
+            f.name: F.when(F.col(f.name).rlike(AMOUNT_PATTERN), F.col(f.name)).try_cast(f.dataType)
+            for f in schema
+            if isinstance(f.dataType, DecimalType)
+        }
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read the CSV files under ``path`` with the declared ``schema``.
 
     Raises ``SourceNotFoundError`` when ``path`` does not exist.
     """
     try:
-        return spark.read.options(**{**CSV_OPTIONS, **options}).schema(schema).csv(path)
+        text = spark.read.options(**{**CSV_OPTIONS, **options}).schema(amounts_as_text(schema)).csv(path)
+        return typed_amounts(text, schema)
     except AnalysisException as err:
         if _is_missing_path(err):
             raise SourceNotFoundError(f"no CSV input at {path}") from err
@@ -90,8 +107,9 @@ def stage_all(
 ) -> StageReport:
     """Stage every source that has both a CSV location and a destination.
 
-    A source whose CSV input is missing (no location, or nothing there) is
-    skipped and reported; any other read or write error propagates.  Each
+    A source whose CSV input is missing (no location, nothing there, or a
+    folder without files) is skipped and reported, and its staged table stays
+    as it was; any other read or write error propagates.  Each
     staged table replaces its destination, so a rerun after a failure
     leaves exactly what one clean run leaves.
     """
@@ -105,10 +123,7 @@ def stage_all(
             todo.append((name, src, dest))
 
     def stage_one(name: str, src: str, dest: str):
-        try:
-            return stage_csv(spark, src, SCHEMAS[name], dest)
-        except SourceNotFoundError:
-            return None
+        return stage_csv(spark, src, SCHEMAS[name], dest) if has_files(spark, src) else None
 
     staged = run_concurrently([lambda n=n, s=s, d=d: stage_one(n, s, d) for n, s, d in todo])
     for (name, _, _), df in zip(todo, staged):

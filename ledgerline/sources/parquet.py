@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerline.concurrency import run_concurrently
 from ledgerline.errors import LedgerError, SchemaMismatchError, SourceNotFoundError
 from ledgerline.schemas import SCHEMAS, SOURCE_TABLES
 
@@ -23,6 +24,17 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is a data file at ``path``; looks for one and reads none."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return False
+        raise
+    return not files.select("path").isEmpty()
+
+
 def stored_schema_problems(stored: StructType, declared: StructType) -> dict[str, str]:
     """Declared columns that are absent from ``stored`` or stored with another type."""
     by_name = {f.name: f.dataType for f in stored.fields}
@@ -47,24 +59,26 @@ def read_table(
 
     Raises ``SourceNotFoundError`` when the location does not exist, or
     with ``require_files`` when it holds no data files.  With ``strict``
-    the stored schema is compared first, and every declared column that is
-    absent or stored with another type is named in one error before any
-    row is read.
+    the schema in the footer of every file is compared first, and every
+    declared column that a file lacks or stores with another type is named in
+    one error before any row is read.
     """
     if not path:
         raise LedgerError("table has no location")
     try:
         df = spark.read.schema(schema).parquet(path)
         if strict:
-            stored = spark.read.parquet(path).schema
-            problems = stored_schema_problems(stored, schema)
+            stored = run_concurrently([lambda f=f: spark.read.parquet(f).schema for f in df.inputFiles()])
+            problems = {}
+            for file_schema in stored:
+                problems.update(stored_schema_problems(file_schema, schema))
             if problems:
                 raise SchemaMismatchError(path, problems)
     except AnalysisException as err:
         if _is_missing_path(err):
             raise SourceNotFoundError(f"no table at {path}") from err
         raise
-    if require_files and not df.inputFiles():
+    if require_files and not has_files(spark, path):
         raise SourceNotFoundError(f"no data files at {path}")
     return df
 

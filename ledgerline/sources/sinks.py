@@ -21,8 +21,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.errors import FormatUnavailableError, MissingDestinationError
 
-FORMATS = ("parquet", "delta")
-
 
 def ensure_format(spark: SparkSession, fmt: str) -> None:
     """Raise ``FormatUnavailableError`` unless Spark can resolve the table format ``fmt``.
@@ -51,8 +49,8 @@ def write_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Replace the content at ``path`` with ``df``."""
-    writer = df.write.format(fmt).mode("overwrite").options(**(options or {}))
+    """Replace the content at ``path`` with ``df``, all partitions included unless ``options`` say otherwise."""
+    writer = df.write.format(fmt).mode("overwrite").options(**{"partitionOverwriteMode": "static", **(options or {})})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -5,6 +5,7 @@ from ledgerline.streaming.ledger_stream import (
     ledger_stream,
     monthly_flows_finalised,
     read_latest,
+    read_ledger,
     read_transaction_csv,
     read_transactions,
     snapshot_latest,
@@ -16,6 +17,7 @@ __all__ = [
     "ledger_stream",
     "monthly_flows_finalised",
     "read_latest",
+    "read_ledger",
     "read_transaction_csv",
     "read_transactions",
     "snapshot_latest",

@@ -33,10 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import sum_of_type
-from ledgerline.operators.joins import DEFAULT_SALT_BUCKETS, skew_join
 from ledgerline.plans.ledger import clean_transactions, enriched_accounts
 from ledgerline.schemas import LEDGER_COLUMNS, TRANSACTIONS
-from ledgerline.sources.csv import CSV_OPTIONS
+from ledgerline.sources.csv import CSV_OPTIONS, amounts_as_text, typed_amounts
 from ledgerline.sources.sinks import write_table
 
 EPOCH = "epoch"
@@ -52,10 +51,10 @@ def read_transactions(spark: SparkSession, landing: str, *, max_files_per_trigge
 
 def read_transaction_csv(spark: SparkSession, landing: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw transaction CSV files landing in ``landing``, typed by the batch CSV rules."""
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(TRANSACTIONS)
+    reader = spark.readStream.options(**CSV_OPTIONS).schema(amounts_as_text(TRANSACTIONS))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(landing)
+    return typed_amounts(reader.csv(landing), TRANSACTIONS)
 
 
 def ledger_stream(
@@ -64,8 +63,6 @@ def ledger_stream(
     customers: DataFrame,
     *,
     owners_path: str | None = None,
-    hot: list | None = None,
-    buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Ledger rows of a transaction stream, joined to the static accounts and customers.
 
@@ -73,17 +70,25 @@ def ledger_stream(
     customers.  A stream-static join re-evaluates the static side's plan in
     every micro-batch, so with ``owners_path`` that join runs once, here,
     and is written to ``owners_path`` (replacing it); each micro-batch then
-    only scans that table.  ``hot`` lists account ids to salt in every
-    micro-batch (for example ``hot_keys`` over the files already landed),
-    so a clearing account's rows spread over ``buckets`` tasks.  No
-    watermark: late rows are kept.
+    only scans that table.  No watermark: late rows are kept.
+
+    Append these rows to a table and let the aggregating streams read that:
+    they then hold no join, and each micro-batch of this stream is planned
+    adaptively, which splits a hot account.
     """
     owners = enriched_accounts(accounts, customers)
     if owners_path:
         write_table(owners, owners_path)
         owners = transactions.sparkSession.read.parquet(owners_path)
-    rows = skew_join(clean_transactions(transactions), owners, "account_id", hot=hot or [], buckets=buckets)
-    return rows.select(*LEDGER_COLUMNS)
+    return clean_transactions(transactions).join(owners, "account_id").select(*LEDGER_COLUMNS)
+
+
+def read_ledger(spark: SparkSession, table: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows that :func:`ledger_stream` appends to ``table``, which must exist."""
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -163,19 +168,22 @@ def snapshot_latest(spark: SparkSession, changes: str, keys: Sequence[str], dest
 def monthly_flows_finalised(ledger: DataFrame, lateness: str = "31 days") -> DataFrame:
     """Deposits and withdrawals per account per month, emitted once a month is final.
 
-    The watermark trails the latest month start seen by ``lateness``.  A
-    month's totals are emitted (append mode) when the watermark passes its
-    start, and rows of a month already behind the watermark are dropped as
-    too late.
+    A month is final when the newest transaction date is ``lateness`` past the
+    month's end.  Its totals are then emitted (append mode), and rows of it
+    that arrive later are dropped.
+
+    The watermark follows the transaction dates.  Spark closes groups by a key
+    column that is marked as event time, which here is the month's end.
     """
-    months = ledger.withColumn("month_start", F.date_trunc("month", F.col("transaction_date")))
+    month_end = F.add_months(F.date_trunc("month", F.col("transaction_date")), 1).cast("timestamp")
     return (
-        months.withWatermark("month_start", lateness)
-        .groupBy("account_id", "month_start")
+        ledger.withWatermark("transaction_date", lateness)
+        .withColumn("month_end", month_end.alias("month_end", metadata={"spark.watermarkDelayMs": 0}))
+        .groupBy("account_id", "month_end")
         .agg(sum_of_type("deposit").alias("total_deposit"), sum_of_type("withdrawal").alias("total_withdrawal"))
         .select(
             "account_id",
-            F.date_format("month_start", "yyyy-MM").alias("year_month"),
+            F.date_format(F.add_months("month_end", -1), "yyyy-MM").alias("year_month"),
             "total_deposit",
             "total_withdrawal",
         )

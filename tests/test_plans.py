@@ -38,19 +38,23 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, no_broadcast):
     assert head.count("WindowGroupLimit") == 2
 
 
-def test_largest_row_never_sorts_the_ledger(spark, no_broadcast):
-    head = plan_text(q.largest_transactions(spark, folder("sf0.01"))).split("\n\n")[0]
-    assert "BroadcastHashJoin LeftSemi" in head
-    assert "Window" not in head
+def test_largest_rows_take_one_run_of_the_joins(spark, no_broadcast):
+    head, details = plan_text(q.largest_transactions(spark, folder("sf0.01"))).split("\n\n", 1)
+    assert head.count("SortMergeJoin") == 2 and head.count("WindowGroupLimit") == 2
+    assert len([b for b in details.split("\n\n") if "Scan parquet" in b and "txns.parquet" in b]) == 1
 
 
 def test_transactions_are_shuffled_once_for_the_ledger(spark, no_broadcast):
-    text = plan_text(q.total_deposits_withdrawals(spark, folder("sf0.01")))
-    head, details = text.split("\n\n", 1)
+    head, details = plan_text(q.build_ledger_query(spark, folder("sf0.01"))).split("\n\n", 1)
     assert head.count("SortMergeJoin") == 2
-    scans = [block for block in details.split("\n\n") if "Scan parquet" in block and "txns.parquet" in block]
-    assert len(scans) == 1
-    assert head.count("HashAggregate") == 2
+    assert len([b for b in details.split("\n\n") if "Scan parquet" in b and "txns.parquet" in b]) == 1
+
+
+def test_account_flows_are_summed_before_the_join(spark, no_broadcast):
+    """Between the scan of the transactions and the join lies an aggregation."""
+    head = plan_text(q.total_deposits_withdrawals(spark, folder("sf0.01"))).split("\n\n")[0]
+    upper = head[: head.index("SortMergeJoin")]
+    assert "HashAggregate" not in upper and head.count("HashAggregate") >= 4
 
 
 @pytest.mark.parametrize(
@@ -61,16 +65,3 @@ def test_no_python_runs_per_row(spark, query):
     text = plan_text(query(spark, folder("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
-
-
-def test_hot_keys_join_on_key_and_salt(spark, no_broadcast):
-    from ledgerline.plans.ledger import join_ledger
-    from ledgerline.plans.tables import load_sources
-
-    t = load_sources(spark, folder("sf0.01"))
-    ledger = join_ledger(t["transactions"], t["accounts"], t["customers"], min_rows=100, share=0.005, buckets=8)
-    text = plan_text(ledger)
-    head = text.split("\n\n")[0]
-    assert "Generate" in head
-    joins = [block for block in text.split("\n\n") if "SortMergeJoin" in block and "Left keys" in block]
-    assert any("__salt" in block for block in joins)

@@ -84,7 +84,7 @@ def test_reports_equal_brute_force(spark, txns, accts, custs):
         "customers": spark.createDataFrame(custs, CUSTOMERS),
     }
     expected = brute_force(txns, accts, custs)
-    ledger = build_ledger(tables, check=False, min_rows=2, buckets=3)
+    ledger = build_ledger(tables, check=False)
     assert Counter(tuple(r) for r in ledger.collect()) == expected["ledger"]
     got = {**analysis_reports(ledger)}
     if expected["ledger"]:

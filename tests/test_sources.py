@@ -168,15 +168,15 @@ def test_job_writes_six_tables_and_reruns_cleanly(spark, scratch):
     first = {r["table_name"]: (r["row_count"], r["control_total"]) for r in run(spark, sources, dests).collect()}
     again = {r["table_name"]: (r["row_count"], r["control_total"]) for r in run(spark, sources, dests).collect()}
     assert first == again
-    assert first["classified_data"] == (5, D("2651.500000"))
-    assert first["weekly_aggregates"] == (5, D("5.000000"))
-    assert first["total_deposits_withdrawals"] == (3, D("2651.500000"))
+    assert first["classified_data"] == (6, D("5435.500000"))
+    assert first["weekly_aggregates"] == (6, D("6.000000"))
+    assert first["total_deposits_withdrawals"] == (4, D("5415.490000"))
     assert first["avg_transaction_per_customer"][0] == 3
 
 
 def test_job_fails_before_writing_on_an_empty_ledger_or_missing_destination(spark, scratch):
     t = tables(spark)
-    t["accounts"] = spark.createDataFrame([("acc_999", "cust_001", "checking", D("1.00"))], ACCOUNTS)
+    t["accounts"] = spark.createDataFrame([("gone", "anna", "checking", D("1.00"))], ACCOUNTS)
     sources = _sources(spark, scratch, t)
     dests = {n: os.path.join(scratch, "out", n) for n in PUBLISHED_REPORTS}
     with pytest.raises(ValueError, match="ledger"):
@@ -218,7 +218,7 @@ def test_job_can_partition_a_report_without_changing_it(spark, scratch):
     a = {tuple(r) for r in run(spark, sources, flat).collect()}
     b = {tuple(r) for r in run(spark, sources, split, partition_by={"classified_data": ["year_month"]}).collect()}
     assert a == b
-    assert os.path.isdir(os.path.join(split["classified_data"], "year_month=2024-01"))
+    assert os.path.isdir(os.path.join(split["classified_data"], "year_month=2023-05"))
 
 
 def test_run_from_csv_stages_then_reads_only_the_staged_tables(spark, scratch):
@@ -241,3 +241,59 @@ def test_run_from_csv_stages_then_reads_only_the_staged_tables(spark, scratch):
     # Only transaction 1 survives: 2 has an impossible date, 3 belongs to an account without a balance.
     assert got["classified_data"] == (1, D("1500.000000"))
     assert spark.read.parquet(staged["transactions"]).count() == 3
+
+
+@pytest.mark.parametrize("made", [True, False])
+def test_a_source_without_files_keeps_its_staged_table(spark, scratch, made):
+    from ledgerline.sources import stage_all
+
+    raw, staged = os.path.join(scratch, "raw"), os.path.join(scratch, "staged")
+    if made:
+        os.makedirs(raw)
+    spark.range(3).write.parquet(staged)
+    report = stage_all(spark, {"transactions": raw}, {"transactions": staged}, names=("transactions",))
+    assert report.skipped == ["transactions"] and spark.read.parquet(staged).count() == 3
+
+
+def test_one_bad_file_among_several_fails_the_strict_scan(spark, scratch):
+    from ledgerline.errors import SchemaMismatchError
+
+    good = tables(spark)["transactions"]
+    path = os.path.join(scratch, "table")
+    good.coalesce(1).write.parquet(path)
+    good.drop("transaction_type").withColumn("amount", good.amount.cast("double")).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError, match="amount") as error:
+        read_table(spark, path, TRANSACTIONS, strict=True)
+    assert set(error.value.problems) == {"amount", "transaction_type"}
+
+
+def test_only_plain_amounts_are_read(spark, scratch):
+    # Made-up lines with amounts in other forms.
+    amounts = {"1E5": None, '"1,234.50"': None, "+5": None, ".5": None, "1.005": D("1.01"), "-7": D("-7.00"), "": None}
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/a.csv", "w", encoding="utf-8") as file:
+        file.write("header\n" + "".join(f"{i},a,2024-01-01,{a},fee\n" for i, a in enumerate(amounts)))
+    got = {int(r.transaction_id): r.amount for r in read_csv(spark, f"{scratch}/csv", TRANSACTIONS).collect()}
+    assert got == dict(enumerate(amounts.values()))
+
+
+def test_a_repeated_merge_counts_once(spark, scratch):
+    from ledgerline.operators import monthly_flows
+    from ledgerline.plans import build_ledger
+    from ledgerline.plans.incremental import merge_monthly_flows, write_monthly_flows
+
+    ledger, path = build_ledger(tables(spark)), os.path.join(scratch, "flows")
+    write_monthly_flows(monthly_flows(ledger), path)
+    merge_monthly_flows(spark, path, ledger.where("account_id = 'chk-anna'"), f"{scratch}/work")
+    again = merge_monthly_flows(spark, path, ledger.where("account_id = 'chk-anna'"), f"{scratch}/work")
+    totals = {r.account_id: r.total_deposit for r in again.collect()}
+    assert totals == {"chk-anna": D("2400.00"), "sav-anna": D("640.00"), "chk-omar": D("0.00"), "sav-lena": D("2500.00")}
+
+
+def test_an_empty_ledger_exports_nothing(spark, scratch):
+    from ledgerline.plans.job import export
+    from ledgerline.plans.reports import PUBLISHED_REPORTS
+
+    t = tables(spark, txns=[("1", "gone", date(2024, 1, 1), D("1.00"), "fee")])
+    outcomes = export(spark, t, {name: f"{scratch}/out/{name}" for name in PUBLISHED_REPORTS})
+    assert [o.status for o in outcomes] == ["skipped"] * 6 and not os.path.exists(f"{scratch}/out")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal as D
 
+import pytest
+
 from ledgerline.operators import classify, customer_averages, monthly_flows
 from ledgerline.operators.ranking import top_per_group
 from ledgerline.plans import build_ledger
@@ -21,14 +23,11 @@ from ledgerline.streaming import (
 )
 from tests.fixtures import tables
 
-# Made-up deliveries: the third arrives with rows dated before the others, one row repeated.
+# Made-up deliveries: the last one repeats a row and reaches back a year.
 DELIVERIES = [
-    [("trans_001", "acc_001", date(2024, 1, 15), D("1500.00"), "deposit")],
-    [("trans_002", "acc_002", date(2024, 2, 20), D("500.50"), "withdrawal"),
-     ("trans_005", "acc_002", date(2024, 2, 28), D("300.25"), "deposit")],
-    [("trans_004", "acc_001", date(2024, 1, 25), D("100.00"), "withdrawal"),
-     ("trans_004", "acc_001", date(2024, 1, 25), D("100.00"), "withdrawal"),
-     ("trans_000", "acc_003", date(2023, 3, 10), D("250.75"), "deposit")],
+    [("s1", "sav-lena", date(2023, 12, 30), D("810.00"), "deposit")],
+    [("s2", "chk-anna", date(2024, 1, 2), D("64.20"), "withdrawal"), ("s3", "chk-anna", date(2024, 1, 2), D("1800.00"), "deposit")],
+    [("s4", "chk-omar", date(2022, 12, 31), D("12.00"), "fee")] + 2 * [("s5", "sav-anna", date(2023, 12, 1), D("500.00"), "deposit")],
 ]
 
 
@@ -83,29 +82,23 @@ def test_stream_aggregates_equal_batch_reports(spark, scratch):
         assert _counter(got, want.columns) == _counter(want, want.columns), name
 
 
-def test_watermarked_flows_finalise_months_and_drop_late_rows(spark, scratch):
+@pytest.mark.parametrize("last_day", [date(2023, 2, 28), date(2023, 4, 30), date(2023, 5, 31)])
+def test_a_month_stays_open_for_the_allowed_lateness(spark, scratch, last_day):
     t = tables(spark)
     landing, sink, ckpt = (os.path.join(scratch, x) for x in ("landing", "sink", "ckpt"))
-    for i in range(len(DELIVERIES)):
-        _land(spark, landing, [i])
+    after = last_day + timedelta(days=1)
+    deliveries = [
+        [("m1", "chk-anna", last_day, D("1.00"), "deposit"), ("m2", "chk-omar", after + timedelta(days=9), D("7.00"), "deposit")],
+        [("m3", "chk-anna", last_day.replace(day=1), D("20.00"), "deposit")],  # late, but allowed
+        [("m4", "chk-omar", after + timedelta(days=10), D("7.00"), "deposit")],  # closes the month
+        [("m5", "chk-anna", last_day, D("300.00"), "deposit")],  # too late
+    ]
+    for number, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, TRANSACTIONS).coalesce(1).write.parquet(f"{landing}/{number:03d}")
         stream = ledger_stream(read_transactions(spark, f"{landing}/*"), t["accounts"], t["customers"])
-        append_to_table(monthly_flows_finalised(stream, "1 day"), sink, ckpt).awaitTermination()
+        append_to_table(monthly_flows_finalised(stream, "10 days"), sink, ckpt).awaitTermination()
     got = _counter(spark.read.parquet(sink), ["account_id", "year_month", "total_deposit", "total_withdrawal"])
-    # February's rows move the watermark past January, which is then final; the January
-    # withdrawals and the March 2023 row of the last delivery arrive too late and are dropped;
-    # February itself is still open.
-    assert got == Counter([("acc_001", "2024-01", D("1500.00"), D("0.00"))])
-
-
-def test_salted_stream_ledger_equals_the_batch_ledger(spark, scratch):
-    t = tables(spark)
-    landing, sink, ckpt = (os.path.join(scratch, x) for x in ("landing", "sink", "ckpt"))
-    _land(spark, landing, [0, 1, 2])
-    stream = read_transactions(spark, f"{landing}/*", max_files_per_trigger=2)
-    rows = ledger_stream(stream, t["accounts"], t["customers"], hot=["acc_001", "acc_002"], buckets=4)
-    append_to_table(rows, sink, ckpt).awaitTermination()
-    cols = ["transaction_id", "account_id", "amount", "year_month", "customer_name"]
-    assert _counter(spark.read.parquet(sink), cols) == _counter(_batch(spark, lambda x: x), cols)
+    assert got == Counter([("chk-anna", f"{last_day:%Y-%m}", D("21.00"), D("0.00"))])
 
 
 def test_changelog_snapshot_then_newer_epochs_equal_the_full_read(spark, scratch):
