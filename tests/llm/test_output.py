@@ -88,8 +88,7 @@ def test_packed_pieces_cover_each_document(tokenizer, documents):
 
 
 def test_exchanges_save_sequences(spark, monkeypatch):
-    """Shares of a hundred pieces each leave gaps that exchanges close in part."""
-    monkeypatch.setattr(packing, "SHARE", 100)
+    """Eight tasks leave gaps of their own, which packing their open sequences together closes in part."""
     draw = random.Random(3)
     lengths = [draw.choice([1100, 900, 700, 300, 50]) + draw.randint(0, 40) for _ in range(4000)]
     found = spark.createDataFrame([(n,) for n in lengths], "length long").repartition(8)
