@@ -108,6 +108,8 @@ def pack_pieces(found: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     Lengths must lie between 1 and ``capacity``.  The offsets within a sequence
     leave no gap.  An empty table gives an empty result.
     """
+    # Written first: in one go, each task would keep a Python worker that encodes beside the one that packs.
+    found = checkpointed(found)
     columns = [f for f in found.schema if f.name not in ("sequence_id", "offset", "open")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns) + ", sequence_id long, offset long, open boolean"
     placed = checkpointed(found.select([f"`{f.name}`" for f in columns]).mapInPandas(_pack_shares(capacity, 0, False), schema))
