@@ -75,7 +75,7 @@ def amount_class(
     A null amount fails both tests and is 'low'.
     """
     a = _col(amount)
-    return F.when(a > F.lit(high), "high").when((a >= F.lit(low)) & (a <= F.lit(high)), "medium").otherwise("low")
+    return F.when(a > F.lit(high), "high").when(a >= F.lit(low), "medium").otherwise("low")
 
 
 def normalised_type(type_col: str = "transaction_type") -> Column:

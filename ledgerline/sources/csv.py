@@ -72,6 +72,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
         raise
 
 
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that :func:`read_csv` gives for the files' lines, each with its file_name and line_no.
+
+    ``lines`` has one row per text line: file_name, line_no, line.  Line 1 of
+    each file (the header) and empty lines give no row.
+    """
+    options = {key: CSV_OPTIONS[key] for key in ("mode", "dateFormat")}
+    fields = F.from_csv("line", amounts_as_text(schema).toDDL(), options)
+    considered = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    return typed_amounts(considered.select("file_name", "line_no", fields.alias("row")).select("file_name", "line_no", "row.*"), schema)
+
+
 def stage_csv(spark: SparkSession, csv_path: str, schema: StructType, destination: str, **options: str) -> DataFrame:
     """Convert the CSV files at ``csv_path`` to one Parquet table at ``destination``.
 
