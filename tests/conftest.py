@@ -60,13 +60,8 @@ def duck_rows(data_folder: str, sql: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    for view, file in [
-        ("txns", "txns"),
-        ("accounts", "accounts"),
-        ("customers", "customers"),
-        ("txn_lines", "txn_lines"),
-    ]:
-        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{data_folder}/{file}.parquet')")
+    for view in ["txns", "accounts", "customers", "txn_lines", "account_lines", "customer_lines"]:
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{data_folder}/{view}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
