@@ -63,16 +63,19 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A lower bound for the number of bins, from dual-feasible functions.
+    """A lower bound for the number of bins that items of these lengths need."""
+    return fewest_bins_of_counts(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def fewest_bins_of_counts(count: np.ndarray, capacity: int) -> int:
+    """The same bound from the number of items of each length from 0 to ``capacity``, by dual-feasible functions.
 
     Such a function changes the sizes so that items that fit a bin together
     still do; the total of the changed sizes is then a bound as well.  Tried
     are those that round sizes to multiples of 1/k, and those that count large
     items as whole bins and leave out small ones.
     """
-    if not len(lengths):
-        return 0
-    count = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+    count = count.astype(np.int64)
     size = np.arange(capacity + 1)
     best = 0
     for k in range(1, 21):
@@ -81,6 +84,6 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
         best = max(best, -(-int(count @ changed) // (k * capacity)))
     n_below, total_below = np.concatenate(([0], np.cumsum(count))), np.concatenate(([0], np.cumsum(count * size)))
     small = np.arange(capacity // 2 + 1)
-    large = len(lengths) - n_below[capacity - small + 1]
+    large = n_below[-1] - n_below[capacity - small + 1]
     between = total_below[capacity - small + 1] - total_below[small]
     return max(best, int((-(-(large * capacity + between) // capacity)).max()))

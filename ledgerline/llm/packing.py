@@ -1,19 +1,19 @@
 """Packing documents into training sequences, with bounds that certify the result.
 
-Tasks pack their share of the documents by best-fit decreasing.  For each
-share a lower bound on the number of sequences tells whether the packing can be
-improved at all.  Shares that reach their bound are done, but for the emptiest
-sequence of each.  From the others every sequence with free space is opened
-again: their documents are exchanged between tasks, in fewer and fewer shares,
-and packed anew, as long as that saves sequences.  Only lengths take part;
-token ids never leave the task that made them.
+Tasks pack their share of the documents by best-fit decreasing.  How the
+lengths are spread over the tasks depends on how the documents are stored, so a
+share may be packed as well as can be and still waste space that the pieces of
+another would fill.  A lower bound from the lengths of all pieces tells how
+many sequences may be saved.  While there are any, the emptiest sequences of
+all tasks are opened again, as many as have the space for it: their pieces are
+spread evenly over new shares and packed anew.  Only lengths take part; token
+ids never leave the task that made them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.best_fit import best_fit_decreasing, fewest_bins
+from ledgerline.llm.best_fit import best_fit_decreasing, fewest_bins_of_counts
 from ledgerline.llm.common import checkpointed, table, text_or_empty
 from ledgerline.llm.tokens import pieces, read_ranks, text_encoder
 
@@ -74,17 +74,13 @@ def document_pieces(
     return texts.mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def _pack_shares(capacity: int, round_number: int, last: bool):
-    """A function that packs the rows of a task in shares; ``open`` marks sequences worth packing again."""
+def _pack_shares(capacity: int, round_number: int):
+    """A function that packs the rows of a task in shares; ``free`` is the space that a row's sequence has left."""
 
     def packed(rows: pd.DataFrame, first_bin: int) -> tuple[pd.DataFrame, int]:
-        lengths = rows["length"].to_numpy()
-        bins, offsets = best_fit_decreasing(lengths, capacity)
-        filled = np.bincount(bins, weights=lengths).astype(np.int64)
-        certified = len(filled) == fewest_bins(lengths, capacity)
-        reopened = np.arange(len(filled)) == filled.argmin() if certified else filled < capacity
-        opened = reopened & (filled < capacity) & (not last)
-        return rows.assign(sequence_id=first_bin + bins, offset=offsets, open=opened[bins]), first_bin + len(filled)
+        bins, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
+        free = capacity - np.bincount(bins, weights=rows["length"]).astype(np.int64)
+        return rows.assign(sequence_id=first_bin + bins, offset=offsets, free=free[bins]), first_bin + len(free)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_bin = (round_number << 56) + (TaskContext.get().partitionId() << 32)
@@ -102,6 +98,14 @@ def _pack_shares(capacity: int, round_number: int, last: bool):
     return run
 
 
+def _counts(rows: DataFrame, column: str, capacity: int) -> np.ndarray:
+    """How many rows have each value from 0 to ``capacity``."""
+    counts = np.zeros(capacity + 1, np.int64)
+    for value, n in rows.groupBy(column).count().collect():
+        counts[value] = n
+    return counts
+
+
 def pack_pieces(found: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     """Rows with a ``length`` placed in as few sequences as possible: adds ``sequence_id`` and ``offset``.
 
@@ -110,24 +114,32 @@ def pack_pieces(found: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     """
     # Written first: in one go, each task would keep a Python worker that encodes beside the one that packs.
     found = checkpointed(found)
-    columns = [f for f in found.schema if f.name not in ("sequence_id", "offset", "open")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns) + ", sequence_id long, offset long, open boolean"
-    placed = checkpointed(found.select([f"`{f.name}`" for f in columns]).mapInPandas(_pack_shares(capacity, 0, False), schema))
-    done = [placed.filter("not open")]
-    pool = placed.filter("open")
+    columns = [f for f in found.schema if f.name not in ("sequence_id", "offset", "free")]
+    names = [f"`{f.name}`" for f in columns]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns) + ", sequence_id long, offset long, free long"
+    placed = checkpointed(found.select(names).mapInPandas(_pack_shares(capacity, 0), schema))
+    fewest = fewest_bins_of_counts(_counts(placed, "length", capacity), capacity)
+    everything = False
     for exchange in range(1, EXCHANGES + 1):
-        n_rows, n_bins = pool.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
-        if n_bins < 2:
+        by_space = _counts(placed.filter("offset = 0"), "free", capacity)
+        excess = int(by_space.sum()) - fewest
+        if not excess:
             break
-        # Spread by a hash of the whole row, so that every share gets a like mix.
-        shares = -(-n_rows // SHARE)
-        mixed = pool.drop("sequence_id", "offset", "open").repartition(shares, F.xxhash64(F.lit(exchange), *[f"`{f.name}`" for f in columns]))
-        again = checkpointed(mixed.mapInPandas(_pack_shares(capacity, exchange, exchange == EXCHANGES), schema))
-        if again.filter("offset = 0").count() >= n_bins:
+        # The emptiest sequences that together have the space to save the excess.
+        space = np.cumsum((by_space * np.arange(capacity + 1))[::-1])[::-1]
+        least = 1 if everything else int(np.flatnonzero(space >= excess * capacity)[-1])
+        pool = placed.filter(F.col("free") >= least)
+        # Spread by place, which no two rows share, so that every share gets a like mix.
+        shares = -(-pool.count() // SHARE)
+        mixed = pool.repartition(shares, F.xxhash64(F.lit(exchange), "sequence_id", "offset")).select(names)
+        again = checkpointed(mixed.mapInPandas(_pack_shares(capacity, exchange), schema))
+        if again.filter("offset = 0").count() < by_space[least:].sum():
+            placed = placed.filter(F.col("free") < least).unionByName(again)
+        elif least == 1:
             break
-        done.append(again.filter("not open"))
-        pool = again.filter("open")
-    return reduce(DataFrame.unionByName, [*done, pool]).drop("open")
+        else:
+            everything = True
+    return placed.drop("free")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,16 @@ def test_exchanges_save_sequences(spark, monkeypatch):
     assert best_fit.fewest_bins(np.array(lengths), 2048) <= placed.sequence_id.nunique() < alone.sequence_id.nunique()
 
 
+def test_pieces_stored_by_length_share_sequences(spark, monkeypatch):
+    """Long and short pieces from different tasks, each packed as well as they can be alone, fill sequences together."""
+    monkeypatch.setattr(packing, "SHARE", 1000)
+    found = spark.range(6000, numPartitions=6).selectExpr("if(id < 3000, 1100L, 900L) length")
+    placed = packing.pack_pieces(found).toPandas()
+    assert sorted(placed.length) == [900] * 3000 + [1100] * 3000
+    assert placed.groupby("sequence_id").length.sum().max() <= 2048
+    assert placed.sequence_id.nunique() == 3000
+
+
 def test_sequences_give_every_document_back(tokenizer, documents):
     found = {}
     for row in token_sequences.token_sequences(documents).collect():
