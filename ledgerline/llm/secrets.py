@@ -11,8 +11,9 @@ random from its alphabet:
 
 Ordinary words fail the first test by far, sequences and patterns the others.
 The chance that an ordinary token of that length looks so even is its p-value;
-a weighted Benjamini-Hochberg procedure over the tokens of a document, with
-more weight for longer tokens, keeps the share of false finds low.
+a weighted Benjamini-Hochberg procedure over the tested tokens of a document,
+with more weight for longer tokens, keeps the share of false finds low.  Long
+words and other tokens that cannot be keys take no test and do not count.
 
 All of it works within a row: nothing shuffles.
 """
@@ -96,10 +97,19 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(found, lambda f: F.when(F.size(f) == 0, empty).otherwise(placed(f)))
 
 
+def _alphabet(token: Column) -> Column:
+    """The letters of the narrowest encoding that fits the token; null if none does."""
+    return F.coalesce(*[F.when(token.rlike(pattern), F.lit(letters)) for letters, pattern in ENCODINGS.items()])
+
+
+def _can_be_key(token: Column) -> Column:
+    """Whether the battery tests this token: long enough, of letters and digits, and in a known encoding."""
+    mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
+    return mixed & (F.length(F.rtrim(token, F.lit("="))) >= 20) & _alphabet(token).isNotNull()
+
+
 def _p_value(token: Column) -> Column:
     """How likely an ordinary token of this length looks as random as this one; 1 if a test rules chance out."""
-    alphabet = F.coalesce(*[F.when(token.rlike(pattern), F.lit(letters)) for letters, pattern in ENCODINGS.items()])
-    symbols = F.rtrim(token, F.lit("="))
 
     def tested(x: Column) -> Column:
         letters, size, n = x["letters"], F.length(x["letters"]), F.length(x["symbols"])
@@ -113,9 +123,7 @@ def _p_value(token: Column) -> Column:
         orderly = let(values, lambda v: F.greatest(_runs_deviation(v, n), _serial_deviation(v, n, size)))
         return F.when(orderly > MOST_DEVIATION, F.lit(1.0)).otherwise(p)
 
-    mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
-    facts = F.struct(alphabet.alias("letters"), symbols.alias("symbols"))
-    return F.when(alphabet.isNull() | ~mixed | (F.length(symbols) < 20), F.lit(1.0)).otherwise(let(facts, tested))
+    return let(F.struct(_alphabet(token).alias("letters"), F.rtrim(token, F.lit("=")).alias("symbols")), tested)
 
 
 def _normal_cdf(z: Column) -> Column:
@@ -151,7 +159,7 @@ def _serial_deviation(values: Column, n: Column, size: Column) -> Column:
 def _discoveries(tokens: Column) -> Column:
     """The tokens that the weighted Benjamini-Hochberg procedure declares random."""
     scored = F.transform(
-        tokens,
+        F.filter(tokens, lambda t: _can_be_key(t["match"])),
         lambda t: F.struct(
             (_p_value(t["match"]) * TYPICAL_LENGTH / F.length(t["match"])).alias("p"), t["start"].alias("start"), t["end"].alias("end")
         ),

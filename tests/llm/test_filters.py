@@ -130,6 +130,22 @@ def test_random_tokens_are_told_from_words(spark):
     assert share[True] > 0.9 and share[False] == 0
 
 
+def test_long_words_and_paths_hide_no_keys(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices(["the", "ing", "re", "ation", "over"], k=9))
+    letters = string.ascii_letters + string.digits
+    texts = []
+    for n in range(20, 41):
+        for _ in range(10):
+            others = [word() if draw.random() < 0.5 else f"/{word()}/{word()}" for _ in range(300)]
+            key = "".join(draw.choices(letters, k=n))  # an invented key
+            texts.append((n, len(" ".join(others)) + 1, " ".join([*others, key, *others])))
+    found = secrets.find_secrets(spark.createDataFrame(texts, "n int, at int, text string")).select("n", "at", "random_spans").collect()
+    hits = [[(s.start, s.end) for s in r.random_spans] == [(r.at, r.at + r.n)] for r in found]
+    assert np.mean(hits) > 0.85
+    assert np.mean([hit for hit, r in zip(hits, found) if r.n >= 30]) > 0.95
+
+
 def test_model_tells_held_out_documents_apart(spark):
     data = folder("sf0.01")
     scored = quality_model.scored_documents(spark, data)
