@@ -15,6 +15,10 @@ a weighted Benjamini-Hochberg procedure over the tested tokens of a document,
 with more weight for longer tokens, keeps the share of false finds low.  Long
 words and other tokens that cannot be keys take no test and do not count.
 
+Separators of paths and names are also symbols of some encodings.  A token that
+does not look random as a whole, or fits no encoding, is therefore split at its
+slashes, then at hyphens and underscores, and its long parts are tested.
+
 All of it works within a row: nothing shuffles.
 """
 
@@ -23,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import let, table, text_or_empty
+from ledgerline.llm.common import fresh_name, let, table, text_or_empty
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -156,16 +160,33 @@ def _serial_deviation(values: Column, n: Column, size: Column) -> Column:
     return F.abs(F.aggregate(products, F.lit(0.0), lambda s, v: s + v)) / (variance * F.sqrt(n - 1))
 
 
-def _discoveries(tokens: Column) -> Column:
-    """The tokens that the weighted Benjamini-Hochberg procedure declares random."""
-    scored = F.transform(
-        F.filter(tokens, lambda t: _can_be_key(t["match"])),
-        lambda t: F.struct(
-            (_p_value(t["match"]) * TYPICAL_LENGTH / F.length(t["match"])).alias("p"), t["start"].alias("start"), t["end"].alias("end")
-        ),
-    )
+def _scored(tokens: Column) -> Column:
+    """The tokens with ``p``, their weighted p-value; null for those that take no test."""
+
+    def score(t: Column) -> Column:
+        p = F.when(_can_be_key(t["match"]), _p_value(t["match"]) * TYPICAL_LENGTH / F.length(t["match"]))
+        return F.struct(p.alias("p"), t["start"].alias("start"), t["end"].alias("end"), t["match"].alias("match"))
+
+    return F.transform(tokens, score)
+
+
+def _parts(scored: Column, separators: str) -> Column:
+    """The long parts between separators of those tokens that cannot be declared random as a whole."""
+    split = F.filter(scored, lambda t: (t["p"].isNull() | (t["p"] > FALSE_DISCOVERY_RATE)) & t["match"].rlike(f"[{separators}]"))
+
+    def parts(t: Column) -> Column:
+        return F.transform(
+            _matches(t["match"], f"[^{separators}]{{20,}}"),
+            lambda m: F.struct((t["start"] + m["start"]).alias("start"), (t["start"] + m["end"]).alias("end"), m["match"].alias("match")),
+        )
+
+    return F.flatten(F.transform(split, parts))
+
+
+def _discoveries(scored: Column) -> Column:
+    """The tokens and parts of tokens that the weighted Benjamini-Hochberg procedure declares random."""
     return let(
-        F.sort_array(scored),
+        F.sort_array(F.filter(scored, lambda t: t["p"].isNotNull())),
         lambda s: let(
             F.coalesce(
                 F.array_max(F.transform(s, lambda t, i: F.when(t["p"] * F.size(s) <= FALSE_DISCOVERY_RATE * (i + 1), i + 1).otherwise(0))),
@@ -202,11 +223,20 @@ def find_secrets(documents: DataFrame, *, text_column: str = "text") -> DataFram
         assigned = F.filter(_matches(t, ASSIGN), lambda m: F.length(F.regexp_extract(m["match"], ASSIGN, 2)) >= 12)
         return F.concat(_spans("assign", 0, assigned), _spans("access", 1, _matches(t, ACCESS)), _spans("hex", 2, _matches(t, HEX)))
 
-    return documents.withColumns(
-        {
-            "pattern_spans": let(text, by_pattern),
-            "random_spans": let(text, lambda t: _spans("random", 3, _discoveries(_matches(t, TOKEN)))),
-        }
+    # Column by column: as one expression this would be too deep for Spark to analyse.
+    whole, names, parts = (fresh_name(documents, name) for name in ("whole_tokens", "between_slashes", "between_hyphens"))
+    unsplit = F.concat(F.filter(whole, lambda t: ~t["match"].contains("/")), names)
+    return (
+        documents.withColumn(whole, let(text, lambda t: _scored(_matches(t, TOKEN))))
+        .withColumn(names, _scored(_parts(F.col(whole), "/")))
+        .withColumn(parts, _scored(_parts(unsplit, "_-")))
+        .withColumns(
+            {
+                "pattern_spans": let(text, by_pattern),
+                "random_spans": _spans("random", 3, _discoveries(F.concat(whole, names, parts))),
+            }
+        )
+        .drop(whole, names, parts)
     )
 
 

@@ -146,6 +146,22 @@ def test_long_words_and_paths_hide_no_keys(spark):
     assert np.mean([hit for hit, r in zip(hits, found) if r.n >= 30]) > 0.95
 
 
+def test_keys_in_paths_are_found_in_their_place(spark):
+    draw = random.Random(9)
+    letters = string.ascii_letters + string.digits
+    befores = ["/my-app/v1/", "https://host.example/some_service/api-v2/users/", "/srv/application/settings/v1/", "+my-app-"]
+    texts = []
+    for before in befores:
+        for _ in range(40):
+            key = "".join(draw.choices(letters, k=36))  # an invented key
+            texts.append((before, key, f"𝄞 see {before}{key}/the-end of it"))
+    found = spark.createDataFrame(texts, "before string, key string, text string")
+    hits = {b: [] for b in befores}
+    for row in secrets.find_secrets(found).collect():
+        hits[row.before].append([row.text[s.start : s.end] for s in row.random_spans] == [row.key])
+    assert {b: np.mean(h) > 0.9 for b, h in hits.items()} == dict.fromkeys(befores, True), {b: np.mean(h) for b, h in hits.items()}
+
+
 def test_model_tells_held_out_documents_apart(spark):
     data = folder("sf0.01")
     scored = quality_model.scored_documents(spark, data)
