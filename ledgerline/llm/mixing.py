@@ -10,7 +10,8 @@ probabilities may differ between documents.
 
 The cut in the ranking is found by counting words per narrow band of the
 quotient, so a source that holds most of the corpus is never sorted in one
-task: only the band in which the cut lies is.
+task: only the band in which the cut lies is.  A source that gives whole copies
+alone has no cut and is not ranked.
 """
 
 from __future__ import annotations
@@ -99,16 +100,19 @@ def mix_sources(
         .withColumnRenamed("source", "of")
     )
 
-    # Random odds over the odds of inclusion; the smallest are taken.
+    # Random odds over the odds of inclusion; the smallest are taken.  The plan and the cuts have a row per source:
+    # sent to all tasks, they leave the documents where they are.
     inclusion = F.col("needed") / F.greatest(F.col("source_size"), F.lit(1)) * F.col("preference")
     inclusion = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), inclusion))
     quotient = F.col("draw") / (1 - F.col("draw")) / (inclusion / (1 - inclusion))
     ranked = (
-        rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+        rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("rank", quotient)
         .withColumn("band", F.floor(F.col("rank") / (1 + F.col("rank")) * BANDS).cast("int"))
     )
-    in_bands = ranked.groupBy("of", "needed", "band").agg(F.sum("size").alias("words"))
+    # Less than half a word is too little for any document.
+    sampled = F.col("needed") >= 0.5
+    in_bands = ranked.filter(sampled).groupBy("of", "needed", "band").agg(F.sum("size").alias("words"))
     so_far = F.sum("words").over(Window.partitionBy("of").orderBy("band"))
     cuts = checkpointed(
         in_bands.withColumn("through", so_far)
@@ -116,10 +120,10 @@ def mix_sources(
         .groupBy(F.col("of").alias("cut_of"))
         .agg(F.min("band").alias("cut"), F.min(F.col("through") - F.col("words")).alias("before"))
     )
-    placed = ranked.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left")
+    placed = ranked.join(F.broadcast(cuts), F.col("of").eqNullSafe(F.col("cut_of")), "left")
 
     some = F.col("size") > 0
-    clear = placed.filter("cut is null or band <> cut").withColumn("more", some & F.coalesce(F.col("band") < F.col("cut"), F.lit(True)))
+    clear = placed.filter("cut is null or band <> cut").withColumn("more", some & F.coalesce(F.col("band") < F.col("cut"), sampled))
     # A document is in if the mix ends nearer to the target with it than without it.
     upto = F.sum("size").over(Window.partitionBy("of").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, 0))
     edge = placed.filter("band = cut").withColumn("upto", upto)

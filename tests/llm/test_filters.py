@@ -204,6 +204,15 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(r.taken - r.target) <= 60 and r.most <= 2 for r in by_source.values())
 
 
+def test_whole_copies_stay_in_their_tasks(spark):
+    """A source that stops at two copies of everything needs no ranking, which would gather it in one task."""
+    frame = spark.range(9000, numPartitions=6).selectExpr("id", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) source")
+    mixed = mixing.mix_sources(frame, size=F.lit(1), draw=mixing.random_draw("id")).filter("source = 'a'")
+    found = mixed.groupBy(F.spark_partition_id()).agg(F.min("copies"), F.max("copies"), F.count("*")).collect()
+    assert {(least, most) for _, least, most, _ in found} == {(2, 2)} and sum(n for *_, n in found) == 3000
+    assert len(found) > 1
+
+
 def test_preferred_documents_are_drawn_more_often(spark):
     frame = spark.range(20_000).selectExpr("id", "if(id < 10000, 'a', 'b') source", "if(id % 2 = 0, 1.6, 0.4) liked")
     mixed = mixing.mix_sources(frame, size=F.lit(1), draw=mixing.random_draw("id"), preference=F.col("liked"), weights=(1.0,), total_share=0.5)
