@@ -26,13 +26,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import checkpointed, table, text_or_empty
+from ledgerline.llm.common import table, text_or_empty
 from ledgerline.llm.tokens import read_ranks, text_encoder
 
 #: File of the second vocabulary, in the folder that TOKENIZER_DIR names.
 PIECES_FILE = "piece_bpe_32k.model"
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 #: Bytes of token ids that are aligned at a time.
 IDS_AT_A_TIME = 1_000_000
 #: Documents that are encoded at a time.
@@ -226,8 +226,7 @@ def align_tokenizers(
     n_blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
     blocks = placed.mapInPandas(encode, f"id {kind}, block long, a binary, b binary").groupBy("block")
-    # Written, since both the totals and the answers to the blocks are made of it.
-    pairs = checkpointed(blocks.applyInPandas(count_pairs, "block long, pair long, documents long"))
+    pairs = blocks.applyInPandas(count_pairs, "block long, pair long, documents long")
     totals = pairs.groupBy("pair").agg(F.sum("documents").alias("total"))
     # One A id has at most as many pairs as the B vocabulary has ids.
     most = F.max("total").over(Window.partitionBy(F.floor(F.col("pair") / n_pieces)))
