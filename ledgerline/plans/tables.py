@@ -19,6 +19,7 @@ DEFAULT_LAYOUT = {
     "transactions": "txns.parquet",
     "accounts": "accounts.parquet",
     "customers": "customers.parquet",
+    "account_versions": "account_versions.parquet",
     "transaction_lines": "txn_lines.parquet",
     "account_lines": "account_lines.parquet",
     "customer_lines": "customer_lines.parquet",

@@ -35,6 +35,17 @@ CUSTOMERS = StructType(
     ]
 )
 
+# How an account looked from ``valid_from`` until its next version.
+ACCOUNT_VERSIONS = StructType(
+    [
+        StructField("account_id", StringType(), True),
+        StructField("valid_from", DateType(), True),
+        StructField("customer_id", StringType(), True),
+        StructField("account_type", StringType(), True),
+        StructField("balance", MONEY, True),
+    ]
+)
+
 # Logical table name -> declared schema.  The names are the keys every
 # composite takes its inputs under.
 SCHEMAS = {"transactions": TRANSACTIONS, "accounts": ACCOUNTS, "customers": CUSTOMERS}

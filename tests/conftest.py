@@ -60,7 +60,7 @@ def duck_rows(data_folder: str, sql: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    for view in ["txns", "accounts", "customers", "txn_lines", "account_lines", "customer_lines"]:
+    for view in ["txns", "accounts", "customers", "account_versions", "txn_lines", "account_lines", "customer_lines"]:
         con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{data_folder}/{view}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
