@@ -27,12 +27,14 @@ from ledgerline.sources.sinks import write_table
 
 # Reader options for raw deliveries: header line skipped and not checked,
 # strict ISO dates, bad fields nulled one by one, every file below the folder.
+# In a quoted field a double quote is written twice; a backslash is a character like any other.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "true",
     "mode": "PERMISSIVE",
     "dateFormat": "yyyy-MM-dd",
     "recursiveFileLookup": "true",
+    "escape": '"',
 }
 
 # Splits a line on the commas that lie outside double quotes.
@@ -78,7 +80,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``lines`` has one row per text line: file_name, line_no, line.  Line 1 of
     each file (the header) and empty lines give no row.
     """
-    options = {key: CSV_OPTIONS[key] for key in ("mode", "dateFormat")}
+    options = {key: CSV_OPTIONS[key] for key in ("mode", "dateFormat", "escape")}
     fields = F.from_csv("line", amounts_as_text(schema).toDDL(), options)
     considered = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     return typed_amounts(considered.select("file_name", "line_no", fields.alias("row")).select("file_name", "line_no", "row.*"), schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import incremental_reports
 from ledgerline.plans.incremental_reports import add_delivery, read_reports
@@ -56,3 +57,22 @@ def test_a_stopped_delivery_counts_once_when_repeated(spark, scratch, monkeypatc
     assert_current(spark, read_reports(spark, store), (TXNS[:3], ACCTS, CUSTS))
     monkeypatch.setattr(incremental_reports, "write_table", write)
     assert_current(spark, add_delivery(spark, store, "second", later), (TXNS, ACCTS, CUSTS))
+
+
+def test_one_new_account_reads_one_bucket_of_the_transactions(spark, scratch, monkeypatch):
+    accounts = [(f"acc_{i}", CUSTS[0][0], "checking", ACCTS[0][3]) for i in range(200)]
+    txns = [(str(i), f"acc_{i}", TXNS[0][2], TXNS[0][3], "deposit") for i in range(200)]
+    store = f"{scratch}/store"
+    add_delivery(spark, store, "all but one", tables(spark, txns, accounts[1:], CUSTS[:1]))
+    read, delivered = [], incremental_reports._delivered
+
+    def recorded(spark, store, name, last, schema, matching):
+        rows = delivered(spark, store, name, last, schema, matching)
+        if name == "transactions":
+            read.extend(r[0] for r in rows.select(F.input_file_name()).distinct().collect())
+        return rows
+
+    monkeypatch.setattr(incremental_reports, "_delivered", recorded)
+    reports = add_delivery(spark, store, "the last", tables(spark, [], accounts[:1], []))
+    assert len({path.split("bucket=")[1].split("/")[0] for path in read}) == 1
+    assert_current(spark, reports, (txns, accounts[1:] + accounts[:1], CUSTS[:1]))
