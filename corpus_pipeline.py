@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import table, text_or_empty, word_count
 from ledgerline.llm.exact_dedup import drop_copies
-from ledgerline.llm.mixing import mix_sources, random_draw
+from ledgerline.llm.mixing import mix_sources, random_draw, word_variety
 from ledgerline.llm.packing import document_pieces, pack_pieces
 from ledgerline.llm.quality_model import THRESHOLD, classify_quality
 from ledgerline.llm.simhash import drop_near_duplicates
@@ -37,7 +37,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of words."""
-    mixed = mix_sources(docs, size=word_count(text_or_empty("text")), draw=random_draw("doc_id", "text"))
+    text = text_or_empty("text")
+    mixed = mix_sources(docs, size=word_count(text), draw=random_draw("doc_id", "text"), preference=word_variety(text))
     copies = mixed.columns[len(docs.columns)]
     repeated = mixed.withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int"))))
     return repeated.select(docs.columns)

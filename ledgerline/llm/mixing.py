@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import checkpointed, fresh_name, table, text_or_empty, word_count
+from ledgerline.llm.common import checkpointed, fresh_name, let, table, text_or_empty, word_count, words_of
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Size of the mix as a share of all words.
@@ -61,6 +61,14 @@ def random_draw(*keys: str, seed: int = 0) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11).cast("double") + 0.5) / float(2**53)
 
 
+def word_variety(text: Column) -> Column:
+    """The share of a text's words that are new in it; null without words.
+
+    As a preference it favours texts that repeat themselves little.
+    """
+    return let(words_of(text), lambda words: F.size(F.array_distinct(words)) / F.nullif(F.size(words), F.lit(0)))
+
+
 def mix_sources(
     documents: DataFrame,
     *,
@@ -138,13 +146,20 @@ def mix_sources(
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents mixed to source weights: each document's words in the mix, beside its source's target."""
+    """All documents mixed to source weights: each document's words in the mix, beside its source's target.
+
+    Within a source, texts that repeat themselves little are more likely to be in.
+    """
     measured = checkpointed(
         table(spark, folder, "documents").select(
-            "doc_id", "source", word_count(text_or_empty("text")).alias("size"), random_draw("doc_id", "text").alias("draw")
+            "doc_id",
+            "source",
+            word_count(text_or_empty("text")).alias("size"),
+            random_draw("doc_id", "text").alias("draw"),
+            word_variety(text_or_empty("text")).alias("variety"),
         )
     )
-    mixed = mix_sources(measured, size=F.col("size"), draw=F.col("draw"))
+    mixed = mix_sources(measured, size=F.col("size"), draw=F.col("draw"), preference=F.col("variety"))
     return mixed.select(
         "doc_id",
         "size",

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import checkpointed, table, text_or_empty
+from ledgerline.llm.common import checkpointed, fresh_name, table, text_or_empty
 from ledgerline.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -237,9 +237,11 @@ def drop_near_duplicates(
     classes = checkpointed(_classes(signed, radius))
     key = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
     firsts = signed.groupBy("print").agg(F.min(key).alias("first")).join(classes, "print")
-    kept = checkpointed(firsts.groupBy("group").agg(F.min("first").alias("first")).select("first.id", "first.text_key"))
-    same = F.col(f"`{id_column}`").eqNullSafe(F.col("kept.id")) & (F.xxhash64(text_column) == F.col("kept.text_key"))
-    return documents.join(kept.alias("kept"), same, "left_semi")
+    of_id, of_key = fresh_name(documents, "kept_id"), fresh_name(documents, "kept_key")
+    kept = firsts.groupBy("group").agg(F.min("first").alias("first"))
+    kept = checkpointed(kept.select(F.col("first.id").alias(of_id), F.col("first.text_key").alias(of_key)))
+    same = F.col(f"`{id_column}`").eqNullSafe(F.col(of_id)) & (F.xxhash64(text_column) == F.col(of_key))
+    return documents.join(kept, same, "left_semi")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,6 +204,28 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(r.taken - r.target) <= 60 and r.most <= 2 for r in by_source.values())
 
 
+def test_mix_picks_the_documents_of_a_plain_ranking(spark):
+    draw = random.Random(9)
+    rows = [(i, " ".join(draw.choices("abcdefghijklmnop", k=draw.randint(1, 40)))) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("only"))
+    chance, variety = mixing.random_draw("doc_id"), mixing.word_variety(F.col("text"))
+    mixed = mixing.mix_sources(frame, size=F.size(F.split("text", " ")), draw=chance, preference=variety, total_share=0.4)
+    got = {r.doc_id: r for r in mixed.withColumns({"u": chance, "v": variety}).collect()}
+    assert all(r.v == len(set(r.text.split())) / len(r.text.split()) for r in got.values())
+    target = 0.4 * sum(r.words for r in got.values())
+
+    def quotient(r):
+        inclusion = 0.4 * r.v
+        return r.u / (1 - r.u) / (inclusion / (1 - inclusion))
+
+    taken, picked = 0, set()
+    for r in sorted(got.values(), key=quotient):
+        if taken + r.words / 2 <= target:
+            picked.add(r.doc_id)
+        taken += r.words
+    assert {i for i, r in got.items() if r.copies} == picked
+
+
 def test_whole_copies_stay_in_their_tasks(spark):
     """A source that stops at two copies of everything needs no ranking, which would gather it in one task."""
     frame = spark.range(9000, numPartitions=6).selectExpr("id", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) source")

@@ -66,6 +66,13 @@ def test_near_duplicates_match_every_pair(spark):
     assert simhash.near_duplicates(frame.filter("false")).count() == 0
 
 
+def test_documents_may_name_their_columns_like_the_fingerprints(spark):
+    rows = [(2, "one two three four", "x"), (1, "one two three four", "y"), (3, "something else altogether here", "z")]
+    frame = spark.createDataFrame(rows, "id long, text_key string, print string")
+    left = simhash.drop_near_duplicates(frame, id_column="id", text_column="text_key")
+    assert left.columns == frame.columns and sorted(r.id for r in left.collect()) == [1, 3]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 540)] + [(7, 7)]
     random.Random(1).shuffle(links)
