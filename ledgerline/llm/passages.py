@@ -3,13 +3,13 @@
 Words are named by hash.  Two rounds then name pairs: every name belongs to one
 of two sides, and where one of the first side meets one of the second, the pair
 gets a name of its own.  Whether two neighbours pair up depends on them alone,
-so equal passages are cut in the same places, but for their first and last two
-words, wherever they occur.  Each window of words is represented by the
-smallest symbol start in its interior, named by the words around it; windows
-that are equal have equal representatives, and neighbouring windows mostly
-share one.
+so equal passages get equal symbols, but for their first and last few words,
+wherever they occur.  Each window of words is represented by the smallest run of
+neighbouring symbols in its interior: two of the second round with the one of
+the first round before them.  Windows that are equal have equal
+representatives, and neighbouring windows often share one.
 
-Only representatives are compared across the corpus at first.  Windows whose
+Only these symbol names are compared across the corpus at first.  Windows whose
 representative occurs in several documents are then compared as a whole, which
 verifies the repeats and finds the first document of each.
 
@@ -33,8 +33,8 @@ from ledgerline.llm.common import table, text_or_empty
 
 #: Consecutive words that make a repeat.
 WINDOW = 13
-#: Words that name a symbol start: two before it, which decide on it, and those after.
-CONTEXT = 6
+#: Words that decide on a run of symbols: two before the start of the second-round symbols, and eight from there on.
+CONTEXT = 10
 #: Bytes of text in a block, about.
 BLOCK_BYTES = 6_000_000
 #: Stands for a null id, after all others.
@@ -58,9 +58,9 @@ def window_names(names: np.ndarray, size: int) -> np.ndarray:
     return _mixed(total)
 
 
-def symbol_starts(names: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Where symbols start after naming pairs in so many rounds."""
-    starts = np.arange(len(names))
+def symbols(names: np.ndarray, rounds: int = 2) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The symbols after each round of naming pairs: the words where they start, and their names."""
+    starts, found = np.arange(len(names)), []
     for number in range(rounds):
         second = _mixed(names + np.uint64(number + 1)) >> np.uint64(63) == 1
         paired = np.flatnonzero(~second[:-1] & second[1:])
@@ -69,19 +69,25 @@ def symbol_starts(names: np.ndarray, rounds: int = 2) -> np.ndarray:
         kept = np.ones(len(names), bool)
         kept[paired + 1] = False
         names, starts = named[kept], starts[kept]
-    return starts
+        found.append((starts, names))
+    return found
 
 
 def representatives(names: np.ndarray) -> np.ndarray:
-    """For each window of words, the smallest name of a symbol start that lies inside with its context."""
+    """For each window of words, the smallest name of a run of symbols that the window's own words decide.
+
+    A second-round symbol has at most four words, so one starts at one of the
+    four places that leave room for the run's context.
+    """
     n = max(0, len(names) - WINDOW + 1)
     if not n:
         return np.zeros(0, np.uint64)
-    starts = symbol_starts(names)
-    around = window_names(names, CONTEXT)  # of the context that starts two words before
-    starts = starts[(starts >= 2) & (starts - 2 < len(around))]
+    (low_starts, low), (starts, high) = symbols(names)
+    before = np.searchsorted(low_starts, starts) - 1
+    inside = np.flatnonzero((starts[:-1] >= 2) & (before[:-1] >= 0))
+    runs = _mixed((low[before[inside]] * _STEP + high[inside]) * _STEP + high[inside + 1])
     at_start = np.full(len(names), _LAST)
-    at_start[starts - 2] = around[starts - 2]
+    at_start[starts[inside] - 2] = runs
     smallest = at_start[:n]
     for i in range(1, WINDOW - CONTEXT + 1):
         smallest = np.minimum(smallest, at_start[i : i + n])

@@ -113,3 +113,16 @@ def test_repeated_passages_match_every_window(spark, monkeypatch, block_bytes):
     got = passages.remove_repeats(frame).collect()
     assert sorted((str(r.doc_id), r.kept_text, r.n_words, r.n_removed) for r in got) == plain_removal(rows)
     assert passages.remove_repeats(frame.filter("false")).count() == 0
+
+
+def test_equal_windows_share_their_symbols_wherever_they_stand():
+    draw = np.random.default_rng(12)
+    for n_words in (1, 2, 3, 30, 1000):
+        vocabulary = draw.integers(0, 2**63, n_words).astype(np.uint64)
+        for _ in range(200):
+            window = draw.choice(vocabulary, passages.WINDOW)
+            found = set()
+            for _ in range(5):
+                before, after = (draw.choice(vocabulary, draw.integers(0, 6)) for _ in range(2))
+                found.add(int(passages.representatives(np.concatenate([before, window, after]))[len(before)]))
+            assert len(found) == 1 and found != {2**64 - 1}
