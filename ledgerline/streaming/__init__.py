@@ -1,5 +1,6 @@
 """Structured Streaming: the ledger and its reports over arriving transaction files."""
 
+from ledgerline.streaming.arrival_alerts import arrival_alerts
 from ledgerline.streaming.ledger_stream import (
     append_to_table,
     ledger_stream,
@@ -14,6 +15,7 @@ from ledgerline.streaming.ledger_stream import (
 
 __all__ = [
     "append_to_table",
+    "arrival_alerts",
     "ledger_stream",
     "monthly_flows_finalised",
     "read_latest",
