@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import table, text_or_empty, word_count
 from ledgerline.llm.exact_dedup import drop_copies
 from ledgerline.llm.mixing import mix_sources, random_draw, word_variety
-from ledgerline.llm.packing import document_pieces, pack_pieces
+from ledgerline.llm.packing import training_pieces
 from ledgerline.llm.quality_model import THRESHOLD, classify_quality
 from ledgerline.llm.simhash import drop_near_duplicates
 from ledgerline.plans.workspace import run_folder
@@ -45,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return pack_pieces(document_pieces(docs))
+    """Place the documents' tokens in training sequences; each copy of a repeated document has its own number."""
+    return training_pieces(docs)
 
 
 STAGES = [

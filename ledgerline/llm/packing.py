@@ -44,12 +44,18 @@ def document_pieces(
     text_column: str = "text",
     capacity: int = CAPACITY,
     ranks_path: str | None = None,
+    keep_ids: bool = False,
 ) -> DataFrame:
     """The pieces that documents are cut into: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
     A document is its token ids and an end id.  Only one that is longer than a
     sequence is cut; all its pieces but perhaps the first are full.  Null and
-    empty texts are the end id alone.
+    empty texts are the end id alone.  Repeated rows each give their own
+    pieces.
+
+    With ``keep_ids`` there are two more columns: ``document``, a number that
+    tells the rows of ``documents`` apart, and ``ids``, the token ids as
+    little-endian unsigned 32-bit integers.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # under 1 MB
 
@@ -58,20 +64,25 @@ def document_pieces(
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_A_TIME):
                 part = batch.iloc[at : at + TEXTS_AT_A_TIME]
-                rows = []
+                rows, kept = [], []
                 for row, ids in enumerate(encoder.encode(part["text"].tolist())):
                     ids = np.append(ids, encoder.kind.type(END_ID)).astype("<u4")
                     for piece, (start, length) in enumerate(pieces(len(ids), capacity)):
                         rows.append((row, piece, start, length, zlib.crc32(ids[start : start + length])))
+                        if keep_ids:
+                            kept.append(ids[start : start + length].tobytes())
                 columns = np.array(rows, np.int64).T
                 found = pd.DataFrame(dict(zip(("piece", "start", "length", "ids_crc32"), columns[1:])))
                 found.insert(0, "doc_id", part["doc_id"].to_numpy()[columns[0]])
-                yield found
+                yield found.assign(document=part["document"].to_numpy()[columns[0]], ids=kept) if keep_ids else found
         encoder.forget()
 
     kind = documents.schema[id_column].dataType.simpleString()
     texts = documents.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
-    return texts.mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    if keep_ids:
+        texts, schema = texts.withColumn("document", F.monotonically_increasing_id()), f"{schema}, document long, ids binary"
+    return texts.mapInPandas(cut, schema)
 
 
 def _pack_shares(capacity: int, round_number: int):
@@ -110,7 +121,8 @@ def pack_pieces(found: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     """Rows with a ``length`` placed in as few sequences as possible: adds ``sequence_id`` and ``offset``.
 
     Lengths must lie between 1 and ``capacity``.  The offsets within a sequence
-    leave no gap.  An empty table gives an empty result.
+    leave no gap.  An empty table gives an empty result.  Existing columns
+    called ``sequence_id``, ``offset`` and ``free`` are replaced.
     """
     # Written first: in one go, each task would keep a Python worker that encodes beside the one that packs.
     found = checkpointed(found)
@@ -142,6 +154,17 @@ def pack_pieces(found: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     return placed.drop("free")
 
 
+def training_pieces(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The pieces of all documents with their place in the training sequences and their token ids.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``;
+    positions start again at each piece.  Only lengths take part in the
+    packing; the ids are joined to the places once, by document and piece.
+    """
+    found = checkpointed(document_pieces(documents, id_column=id_column, text_column=text_column, keep_ids=True))
+    return pack_pieces(found.drop("ids")).join(found.select("document", "piece", "ids"), ["document", "piece"])
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences: where each piece of each document lies."""
     return pack_pieces(document_pieces(table(spark, folder, "documents")))
