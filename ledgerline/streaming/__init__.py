@@ -12,10 +12,13 @@ from ledgerline.streaming.ledger_stream import (
     snapshot_latest,
     upsert_changes,
 )
+from ledgerline.streaming.month_close import closed_months, end_of_deliveries
 
 __all__ = [
     "append_to_table",
     "arrival_alerts",
+    "closed_months",
+    "end_of_deliveries",
     "ledger_stream",
     "monthly_flows_finalised",
     "read_latest",
