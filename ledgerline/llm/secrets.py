@@ -6,12 +6,13 @@ long token it infers an encoding and tests whether the symbols look drawn at
 random from its alphabet:
 
 * chi-squared: are the symbols as evenly used as chance would have it?
-* runs: do values switch between the lower and upper half as often as chance?
+* runs: do values switch between the lower and upper half of the alphabet as
+  often as chance?  With letters of one case: between letters and digits?
 * serial correlation: is each value unrelated to the one before?
 
 Ordinary words fail the first test by far, sequences and patterns the others.
-The chance that an ordinary token of that length looks so even is its p-value;
-a weighted Benjamini-Hochberg procedure over the tested tokens of a document,
+Each test gives the chance that an ordinary or patterned token of that length
+looks so random; the largest of the three is the token's p-value.  A weighted Benjamini-Hochberg procedure over the tested tokens of a document,
 with more weight for longer tokens, keeps the share of false finds low.  Long
 words and other tokens that cannot be keys take no test and do not count.
 
@@ -40,6 +41,8 @@ ENCODINGS = {
     "0123456789abcdef": r"^[0-9a-f]+$",
     "0123456789ABCDEF": r"^[0-9A-F]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567": r"^[A-Z2-7]+=*$",
+    "abcdefghijklmnopqrstuvwxyz0123456789": r"^[a-z0-9]+$",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789": r"^[A-Z0-9]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789": r"^[A-Za-z0-9]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_": r"^[A-Za-z0-9_-]+=*$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/": r"^[A-Za-z0-9+/]+=*$",
@@ -47,8 +50,10 @@ ENCODINGS = {
 
 #: How unevenly ordinary words use an alphabet: the excess of chi-squared per symbol.
 ORDINARY_EXCESS = 2.5
-#: Runs and serial correlation may lie so many standard deviations from chance.
-MOST_DEVIATION = 3.3
+#: The same for alphabets of 26 letters and then digits.
+ONE_CASE_EXCESS = 1.6
+#: How many standard deviations runs and serial correlation of patterned tokens lie from chance.
+PATTERNED_DEVIATION = 5.5
 #: Share of false finds that the procedure allows.
 FALSE_DISCOVERY_RATE = 0.01
 #: Token length at which the weight is 1.
@@ -113,7 +118,7 @@ def _can_be_key(token: Column) -> Column:
 
 
 def _p_value(token: Column) -> Column:
-    """How likely an ordinary token of this length looks as random as this one; 1 if a test rules chance out."""
+    """How likely an ordinary or patterned token of this length looks as random as this one in all three tests."""
 
     def tested(x: Column) -> Column:
         letters, size, n = x["letters"], F.length(x["letters"]), F.length(x["symbols"])
@@ -121,11 +126,13 @@ def _p_value(token: Column) -> Column:
         counts = F.transform(F.array_distinct(each), lambda c: n - F.length(F.replace(x["symbols"], c, F.lit(""))))
         chi = F.aggregate(counts, F.lit(0.0), lambda s, k: s + k * k) * size / n - n
         # Chi-squared of an ordinary token: noncentral, here by its normal approximation.
-        excess = ORDINARY_EXCESS * n
+        one_case = size.between(27, 36)
+        excess = F.when(one_case, ONE_CASE_EXCESS).otherwise(ORDINARY_EXCESS) * n
         p = _normal_cdf((chi - (size - 1) - excess) / F.sqrt(2 * (size - 1) + 4 * excess))
         values = F.transform(each, lambda c: F.instr(letters, c) - 1 - (size - 1) / 2)
-        orderly = let(values, lambda v: F.greatest(_runs_deviation(v, n), _serial_deviation(v, n, size)))
-        return F.when(orderly > MOST_DEVIATION, F.lit(1.0)).otherwise(p)
+        cut = F.when(one_case, 26 - size / 2).otherwise(0)
+        orderly = let(values, lambda v: F.greatest(_runs_deviation(v, n, cut), _serial_deviation(v, n, size)))
+        return F.greatest(p, _normal_cdf(orderly - PATTERNED_DEVIATION))
 
     return let(F.struct(_alphabet(token).alias("letters"), F.rtrim(token, F.lit("=")).alias("symbols")), tested)
 
@@ -135,11 +142,11 @@ def _normal_cdf(z: Column) -> Column:
     return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
 
 
-def _runs_deviation(values: Column, n: Column) -> Column:
-    """Wald-Wolfowitz: how far the number of runs in either half of the alphabet is from chance."""
-    high = F.aggregate(values, F.lit(0.0), lambda s, v: s + F.when(v > 0, 1.0).otherwise(0.0))
+def _runs_deviation(values: Column, n: Column, cut: Column) -> Column:
+    """Wald-Wolfowitz: how far the number of runs on either side of ``cut`` is from chance."""
+    high = F.aggregate(values, F.lit(0.0), lambda s, v: s + F.when(v > cut, 1.0).otherwise(0.0))
     switches = F.aggregate(
-        F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n - 1), lambda a, b: F.when((a > 0) != (b > 0), 1.0).otherwise(0.0)),
+        F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n - 1), lambda a, b: F.when((a > cut) != (b > cut), 1.0).otherwise(0.0)),
         F.lit(0.0),
         lambda s, v: s + v,
     )

@@ -162,6 +162,23 @@ def test_keys_in_paths_are_found_in_their_place(spark):
     assert {b: np.mean(h) > 0.9 for b, h in hits.items()} == dict.fromkeys(befores, True), {b: np.mean(h) for b, h in hits.items()}
 
 
+def test_keys_are_found_in_every_alphabet(spark):
+    draw = random.Random(10)
+    words = "the people water number other about transaction order invoice report could first long part over time".split()
+    rows = []
+    for letters in [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters]:
+        # Invented keys, and words joined with a number.
+        rows += [(letters, True, "id " + "".join(draw.choices(letters + string.digits, k=32))) for _ in range(150)]
+        for _ in range(150):
+            parts = [*draw.choices(words, k=6), str(draw.randint(10, 10 ** draw.randint(2, 10)))]
+            draw.shuffle(parts)
+            joined = "".join(parts)
+            rows.append((letters, False, "id " + (joined.upper() if letters == string.ascii_uppercase else joined)))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "letters string, is_key boolean, text string"))
+    shares = found.groupBy("letters", "is_key").agg(F.avg((F.size("random_spans") > 0).cast("int")).alias("share")).collect()
+    assert all(r.share > 0.9 if r.is_key else r.share < 0.01 for r in shares), shares
+
+
 def test_model_tells_held_out_documents_apart(spark):
     data = folder("sf0.01")
     scored = quality_model.scored_documents(spark, data)
