@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,15 +30,27 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     ``spark.checkpoint.dir``; only a session that runs on one machine may do
     without it and gets a folder of its own.
     """
-    context = frame.sparkSession.sparkContext
+    _set_checkpoint_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The same as :func:`checkpointed`, as Parquet: for wide rows of which some later steps read few columns."""
+    _set_checkpoint_folder(frame.sparkSession)
+    path = f"{frame.sparkSession.sparkContext.getCheckpointDir().rstrip('/')}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _set_checkpoint_folder(spark: SparkSession) -> None:
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if context.master != "local" and not context.master.startswith("local["):
                 raise LedgerError("set spark.checkpoint.dir to a folder shared by the cluster")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
-    return frame.checkpoint()
 
 
 def fresh_name(frame: DataFrame, name: str) -> str:

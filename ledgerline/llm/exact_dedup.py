@@ -6,10 +6,10 @@ a position that it alone hits has no copy anywhere and passes straight
 through; only the others shuffle, to be compared by their full SHA-256.
 
 Texts are equal when they are identical after each run of white space becomes
-one space.  The filter's size is fixed (8 MB by default), so it can be sent to
-every task whatever the size of the corpus.  It separates well up to about ten
-million documents; beyond that more rows without a copy shuffle, and the
-result stays the same.
+one space.  Each text is hashed once.  The filter grows with the number of
+documents, from 8 MB to 64 MB, so it can be sent to every task whatever the size
+of the corpus.  It separates well up to about seventy million documents; beyond
+that more rows without a copy shuffle, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import SPACE, checkpointed, fresh_name, table, text_or_empty
+from ledgerline.llm.common import SPACE, checkpointed, fresh_name, stored, table, text_or_empty
 
 #: Bits that one bitmap of Spark's bitmap functions holds.
 BITMAP_BITS = 8 * 4096
-#: Bits of the filter: 8 MB.
-FILTER_BITS = 2**26
+#: Bits of the filter: 8 MB at least and 64 MB at most.
+LEAST_BITS, MOST_BITS = 2**26, 2**29
+#: Bits of the filter for each document, between these limits.
+BITS_PER_DOCUMENT = 8
 
 
 def text_digest(text: str) -> Column:
@@ -30,12 +32,17 @@ def text_digest(text: str) -> Column:
     return F.sha2(F.regexp_replace(text_or_empty(text), SPACE, " "), 256)
 
 
+def filter_size(n_documents: int) -> int:
+    """Bits of the filter for so many documents, a power of two."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_DOCUMENT * n_documents - 1).bit_length()))
+
+
 def _positions(digest: Column, bits: int) -> list[Column]:
     """The two filter positions of a digest, counted from 1."""
     return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(bits)) + 1 for i in range(2)]
 
 
-def repeated_positions(digests: DataFrame, digest: str, bits: int = FILTER_BITS) -> Column:
+def repeated_positions(digests: DataFrame, digest: str, bits: int) -> Column:
     """First pass: the filter of all positions that two or more rows hit.
 
     The result is a scalar subquery that holds one bitmap per
@@ -58,7 +65,7 @@ def repeated_positions(digests: DataFrame, digest: str, bits: int = FILTER_BITS)
     return ordered.select(F.col("all.bitmap")).scalar()
 
 
-def possibly_repeated(bitmaps: Column, digest: Column, bits: int = FILTER_BITS) -> Column:
+def possibly_repeated(bitmaps: Column, digest: Column, bits: int) -> Column:
     """Second pass: whether all positions of the digest were hit twice or more."""
 
     def is_set(position: Column) -> Column:
@@ -72,7 +79,7 @@ def possibly_repeated(bitmaps: Column, digest: Column, bits: int = FILTER_BITS)
 
 
 def mark_copies(
-    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
+    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """One row per document with the copy that stays.
 
@@ -89,6 +96,7 @@ def mark_copies(
             F.monotonically_increasing_id().alias("row"),
         )
     )
+    filter_bits = filter_bits or filter_size(hashed.count())
     bitmaps = repeated_positions(hashed, "digest", filter_bits)
     tested = hashed.withColumn("possible", possibly_repeated(bitmaps, F.col("digest"), filter_bits))
     alone = tested.filter(~F.col("possible")).select(
@@ -114,7 +122,7 @@ def mark_copies(
 
 
 def drop_copies(
-    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
+    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """The documents without copies, with all their columns.
 
@@ -123,7 +131,8 @@ def drop_copies(
     most one row per text.
     """
     digest = fresh_name(documents, "text_digest")
-    hashed = documents.withColumn(digest, text_digest(text_column))
+    hashed = stored(documents.withColumn(digest, text_digest(text_column)))
+    filter_bits = filter_bits or filter_size(hashed.count())
     possible = possibly_repeated(repeated_positions(hashed, digest, filter_bits), F.col(digest), filter_bits)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
     order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"))

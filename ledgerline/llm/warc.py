@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import checkpointed, table, text_or_empty
-from ledgerline.llm.exact_dedup import possibly_repeated, repeated_positions
+from ledgerline.llm.exact_dedup import filter_size, possibly_repeated, repeated_positions
 from ledgerline.plans.workspace import run_folder
 
 #: Payloads of fewer bytes are always written out.
@@ -128,7 +128,8 @@ def write_pages(
         (F.octet_length(payload) >= REVISIT_BYTES).alias("long"),
     )
     # Payloads without a copy are written where they are; only the others shuffle.
-    copied = F.col("long") & possibly_repeated(repeated_positions(rows.filter("long"), "digest"), F.col("digest"))
+    bits = filter_size(pages.count())
+    copied = F.col("long") & possibly_repeated(repeated_positions(rows.filter("long"), "digest", bits), F.col("digest"), bits)
     last = rows.filter(copied).groupBy("digest").agg(F.max("id").alias("last")).withColumnRenamed("digest", "of")
     shared = rows.filter(copied).join(checkpointed(last), F.col("digest") == F.col("of")).drop("of")
     named = (

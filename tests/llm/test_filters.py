@@ -72,6 +72,12 @@ def test_a_small_filter_gives_the_same_result(spark):
     assert found.filter("keep_id = doc_id % 1500 and group_size = 40").count() == 60_000
 
 
+def test_the_filter_grows_with_the_documents():
+    sizes = [exact_dedup.filter_size(n) for n in (0, 1, 8_000_000, 9_000_000, 40_000_000, 10**10)]
+    assert sizes == [2**26, 2**26, 2**26, 2**27, 2**29, 2**29]
+    assert all(size % exact_dedup.BITMAP_BITS == 0 for size in sizes)
+
+
 def rule_measures(text):
     words = WORD.findall(text or "")
     windows = list(zip(words, words[1:], words[2:]))
