@@ -38,7 +38,7 @@ def stored(frame: DataFrame) -> DataFrame:
     """The same as :func:`checkpointed`, as Parquet: for wide rows of which some later steps read few columns."""
     _set_checkpoint_folder(frame.sparkSession)
     path = f"{frame.sparkSession.sparkContext.getCheckpointDir().rstrip('/')}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.best_fit import best_fit_decreasing, fewest_bins_of_counts
-from ledgerline.llm.common import checkpointed, table, text_or_empty
+from ledgerline.llm.common import checkpointed, stored, table, text_or_empty
 from ledgerline.llm.tokens import pieces, read_ranks, text_encoder
 
 #: Token ids in a sequence.
@@ -161,7 +161,7 @@ def training_pieces(documents: DataFrame, *, id_column: str = "doc_id", text_col
     positions start again at each piece.  Only lengths take part in the
     packing; the ids are joined to the places once, by document and piece.
     """
-    found = checkpointed(document_pieces(documents, id_column=id_column, text_column=text_column, keep_ids=True))
+    found = stored(document_pieces(documents, id_column=id_column, text_column=text_column, keep_ids=True))
     return pack_pieces(found.drop("ids")).join(found.select("document", "piece", "ids"), ["document", "piece"])
 
 
