@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerline.streaming import append_to_table
-from ledgerline.streaming.arrival_alerts import arrival_alerts
+from ledgerline.streaming.arrival_alerts import GROUPS, arrival_alerts
 
 SCHEMA = (
     "file_name string, line_no int, transaction_id string, account_id string, transaction_date date, "
@@ -43,3 +43,15 @@ def test_alerts_over_several_deliveries_match_a_plain_comparison(spark, scratch)
         append_to_table(arrival_alerts(arriving), f"{scratch}/alerts", f"{scratch}/progress").awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
     assert got == sorted(plain_alerts(rows)) and len(got) > 10
+
+
+def test_many_accounts_share_few_states(spark, scratch):
+    rows = spark.range(6000).selectExpr(
+        "'0.csv' AS file_name", "CAST(id AS int) AS line_no", "'t' AS transaction_id", "CAST(id AS string) AS account_id",
+        "DATE'2023-01-01' AS transaction_date", "CAST(1 AS decimal(18,2)) AS amount", "'deposit' AS transaction_type",
+    )
+    rows.write.parquet(f"{scratch}/in")
+    query = append_to_table(arrival_alerts(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in")), f"{scratch}/alerts", f"{scratch}/progress")
+    query.awaitTermination()
+    states = max(progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress if progress["stateOperators"])
+    assert 0 < states <= GROUPS < 6000
