@@ -4,9 +4,7 @@ Transactions arrive as files in a landing folder (Parquet, or raw CSV
 deliveries); accounts and customers are static tables.  Each micro-batch of
 complete transactions is joined to the enriched accounts by the batch rules,
 so once every file has arrived the streamed results equal the batch ones.
-Size micro-batches with ``max_files_per_trigger``; for large state, run the
-session with the RocksDB state store provider so state lives on local disk
-rather than in executor memory.
+Size micro-batches with ``max_files_per_trigger``.
 
 Sinks and progress:
 
@@ -15,7 +13,9 @@ Sinks and progress:
   the output exactly-once across stops and restarts: readers of the folder
   see only committed files.
 * Aggregated reports keep their running sums, counts and current winners in
-  Spark's state store (checkpointed), emit changed groups in update mode,
+  Spark's RocksDB state store (checkpointed).  It lies on local disk, so the
+  number of groups isn't bound by executor memory.  A query that already has a
+  checkpoint keeps the store it began with.  They emit changed groups in update mode,
   and write each micro-batch's changes to ``<changes>/epoch=<id>``.  A
   replayed epoch overwrites its own folder, so the changelog is idempotent;
   ``read_latest`` resolves the newest version of each group.
@@ -26,7 +26,8 @@ Sinks and progress:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,10 @@ from ledgerline.sources.csv import CSV_OPTIONS, amounts_as_text, typed_amounts
 from ledgerline.sources.sinks import write_table
 
 EPOCH = "epoch"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_transactions(spark: SparkSession, landing: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,6 +104,22 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, and write only what a micro-batch changes of it.
+
+    A query copies the session's settings when it starts, so they are put back at once.
+    """
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    try:
+        for name, value in STATE_ON_DISK.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def append_to_table(
     rows: DataFrame,
     sink: str,
@@ -112,7 +133,8 @@ def append_to_table(
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, available_now, interval).start(sink)
+    with _state_on_disk(rows.sparkSession):
+        return _trigger(writer, available_now, interval).start(sink)
 
 
 def upsert_changes(
@@ -129,7 +151,8 @@ def upsert_changes(
         batch.write.mode("overwrite").parquet(f"{changes}/{EPOCH}={epoch_id}")
 
     writer = report.writeStream.outputMode("update").foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    with _state_on_disk(report.sparkSession):
+        return _trigger(writer, available_now, interval).start()
 
 
 def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
