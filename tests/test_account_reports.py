@@ -134,3 +134,8 @@ def test_keys_match_counting_every_set_of_columns(spark, scratch):
     frame = spark.createDataFrame(sorted(rows, key=str) * 2, "p string, q int, r int, s string")
     got = key_discovery.discover_keys({"made up": frame, "empty": frame.where("false")}, scratch).collect()
     assert sorted(map(tuple, got)) == sorted(("made up", ",".join(columns[i] for i in k), len(rows), n) for k, n in keys)
+
+
+def test_columns_far_from_a_key_are_left_out_before_all_their_groups_are_counted(spark):
+    rows = spark.range(400).selectExpr("id", "id % 40 AS tens", "CAST(if(id < 2, NULL, id) AS string) AS gap")
+    assert key_discovery.shared_rows(rows, [("id",), ("tens",), ("gap",), ("tens", "gap")], 4.0) == {("id",): 0, ("gap",): 2, ("tens", "gap"): 0}
