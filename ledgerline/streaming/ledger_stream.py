@@ -26,7 +26,7 @@ Sinks and progress:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ from ledgerline.sources.csv import CSV_OPTIONS, amounts_as_text, typed_amounts
 from ledgerline.sources.sinks import write_table
 
 EPOCH = "epoch"
+# Queries keep their state in RocksDB, and write only what a micro-batch changes of it.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -105,14 +106,11 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started here keep their state in RocksDB, and write only what a micro-batch changes of it.
-
-    A query copies the session's settings when it starts, so they are put back at once.
-    """
-    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the time of a block; a streaming query copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name, value in STATE_ON_DISK.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -133,7 +131,7 @@ def append_to_table(
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with _state_on_disk(rows.sparkSession):
+    with session_settings(rows.sparkSession, STATE_ON_DISK):
         return _trigger(writer, available_now, interval).start(sink)
 
 
@@ -151,7 +149,7 @@ def upsert_changes(
         batch.write.mode("overwrite").parquet(f"{changes}/{EPOCH}={epoch_id}")
 
     writer = report.writeStream.outputMode("update").foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
-    with _state_on_disk(report.sparkSession):
+    with session_settings(report.sparkSession, STATE_ON_DISK):
         return _trigger(writer, available_now, interval).start()
 
 

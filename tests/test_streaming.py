@@ -13,6 +13,7 @@ from ledgerline.operators import classify, customer_averages, monthly_flows
 from ledgerline.operators.ranking import top_per_group
 from ledgerline.plans import build_ledger
 from ledgerline.schemas import TRANSACTIONS
+from ledgerline.streaming.ledger_stream import session_settings
 from ledgerline.streaming import (
     append_to_table,
     ledger_stream,
@@ -122,3 +123,12 @@ def test_changelog_snapshot_then_newer_epochs_equal_the_full_read(spark, scratch
     cols = full.columns
     assert _counter(read_latest(spark, changes, keys, snapshot=snapshot), cols) == _counter(full, cols)
     assert _counter(full, cols) == _counter(_batch(spark, monthly_flows), cols)
+
+
+def test_settings_return_after_a_block_that_fails(spark):
+    name, unset = "spark.sql.shuffle.partitions", "spark.ledgerline.unset"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), session_settings(spark, {name: "3", unset: "x"}):
+        assert (spark.conf.get(name), spark.conf.get(unset)) == ("3", "x")
+        raise ValueError
+    assert (spark.conf.get(name), spark.conf.get(unset, None)) == (before, None)
