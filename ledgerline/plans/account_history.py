@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import ZERO_MONEY, month_key, sum_of_type
@@ -49,6 +49,8 @@ def month_end_balances(transactions: DataFrame, accounts: DataFrame) -> DataFram
 
     Transactions are summed per account and month before they meet the
     accounts, so an account brings at most one value per month to the join.
+    Each month adds up the later ones of these values itself, so the rows of
+    all accounts and months are never sorted.
     """
     moves = complete_rows(transactions).distinct()
     net = (sum_of_type("deposit") - sum_of_type("withdrawal")).cast("decimal(28,2)")
@@ -62,7 +64,11 @@ def month_end_balances(transactions: DataFrame, accounts: DataFrame) -> DataFram
     first, last = (F.trunc(pick("transaction_date"), "month") for pick in (F.min, F.max))
     months = complete_rows(transactions).agg(F.sequence(first, last, F.expr("interval 1 month")).alias("months"))
     account = ["account_id", "customer_id", "account_type", "balance"]
-    later = Window.partitionBy(*account).orderBy(F.desc("year_month")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def and_later(total: Column, flow: Column) -> Column:
+        return F.when(flow["key"] > F.col("year_month"), total + flow["value"]).otherwise(total).cast("decimal(38,2)")
+
+    later = F.aggregate(F.map_entries("flows"), F.lit(ZERO_MONEY).cast("decimal(38,2)"), and_later)
     return (
         complete_rows(accounts)
         .select(*account)
@@ -71,7 +77,7 @@ def month_end_balances(transactions: DataFrame, accounts: DataFrame) -> DataFram
         .withColumn("month", F.explode(months.scalar()))
         .withColumn("year_month", month_key("month"))
         .withColumn("net_flow", F.coalesce(F.try_element_at("flows", F.col("year_month")), F.lit(ZERO_MONEY)).cast("decimal(28,2)"))
-        .withColumn("later", F.coalesce(F.sum("net_flow").over(later), F.lit(ZERO_MONEY)))
+        .withColumn("later", F.coalesce(later, F.lit(ZERO_MONEY)))
         .select(*account, "year_month", "net_flow", (F.col("balance") - F.col("later")).cast("decimal(28,2)").alias("closing_balance"))
     )
 

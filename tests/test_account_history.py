@@ -32,6 +32,13 @@ def test_balances_are_worked_back_from_the_current_one(spark):
     }
 
 
+def test_rows_of_accounts_and_months_are_not_sorted(spark, capsys):
+    t = tables(spark)
+    month_end_balances(t["transactions"], t["accounts"]).explain()
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan and "Window" not in plan
+
+
 def test_no_transactions_give_no_months(spark):
     t = tables(spark, [], [("a", "eve", "checking", D("70.00"))])
     assert month_end_balances(t["transactions"], t["accounts"]).collect() == []
