@@ -18,7 +18,7 @@ from heapq import heapify, heappop, heappush
 from itertools import chain, groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import complete_rows
@@ -109,6 +109,16 @@ def owner_groups(owners: DataFrame, folder: str) -> DataFrame:
     return accounts.join(names, first == F.col("customer"), "left").select("account_id", "customers", F.coalesce("name", first).alias("owners"))
 
 
+def with_counterpart(moves: DataFrame) -> DataFrame:
+    """The rows whose owners moved the same amount in both directions and in several accounts, on whatever days.
+
+    No other row can be paired.  Few remain, as most amounts occur once.
+    """
+    same = Window.partitionBy("owners", "amount")
+    differ = [F.min(column).over(same) != F.max(column).over(same) for column in ("kind", "account_id")]
+    return moves.withColumn("paired", differ[0] & differ[1]).where("paired").drop("paired")
+
+
 def internal_transfers(transactions: DataFrame, accounts: DataFrame, folder: str, *, days: int = 3) -> DataFrame:
     """One row per withdrawal that an equal deposit into another account of the customer follows within ``days`` days.
 
@@ -124,8 +134,8 @@ def internal_transfers(transactions: DataFrame, accounts: DataFrame, folder: str
     several = grouped.groupBy("owners").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("owners")
     kind = F.lower("transaction_type")
     moves = complete_rows(transactions).where((F.col("amount") > 0) & kind.isin("deposit", "withdrawal")).distinct()
-    moves = moves.join(grouped.join(several, "owners"), "account_id").withColumns({"kind": kind, "row": F.monotonically_increasing_id()})
-    write_table(moves.drop("transaction_type"), f"{folder}/moves")
+    moves = with_counterpart(moves.join(grouped.join(several, "owners"), "account_id").withColumn("kind", kind))
+    write_table(moves.withColumn("row", F.monotonically_increasing_id()).drop("transaction_type"), f"{folder}/moves")
     left = spark.read.parquet(f"{folder}/moves")
     for between in range(days + 1):
         cell = F.when(F.col("kind") == "deposit", F.date_sub("transaction_date", between)).otherwise(F.col("transaction_date"))

@@ -106,6 +106,20 @@ def test_transfers_match_settling_all_pairs_in_order(spark, scratch):
     assert as_multiset(got.collect()) == as_multiset(expected)
 
 
+def test_only_amounts_moved_both_ways_are_searched_for_transfers(spark, scratch):
+    txns = [
+        ("1", "a", DAY, D("5.00"), "withdrawal"),
+        ("2", "b", DAY, D("5.00"), "deposit"),
+        ("3", "a", DAY, D("6.00"), "withdrawal"),  # no such deposit
+        ("4", "a", DAY, D("7.00"), "withdrawal"),
+        ("5", "a", DAY, D("7.00"), "deposit"),  # into the same account
+    ]
+    t = tables(spark, txns, [(account, "eve", "checking", D("0.00")) for account in "ab"])
+    got = internal_transfers.internal_transfers(t["transactions"], t["accounts"], scratch)
+    assert [(r.withdrawal_id, r.deposit_id) for r in got.collect()] == [("1", "2")]
+    assert {r.transaction_id for r in spark.read.parquet(f"{scratch}/moves").collect()} == {"1", "2"}
+
+
 def test_a_pause_ends_a_burst(spark):
     days = [0, 0, 3, 6, 9, 13, 13, 14, 15]  # the pause of four days cuts
     t = tables(spark, [(str(n), "a", DAY + timedelta(days=d), D("2.00"), "fee") for n, d in enumerate(days)], [("a", "eve", "checking", D("0.00"))], EVE)
