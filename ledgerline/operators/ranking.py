@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BEST = "__best"
+_GROUP = "__group"
 
 
 def _order_columns(df: DataFrame, amount: str, tie: str) -> list[str]:
@@ -19,26 +20,21 @@ def _order_columns(df: DataFrame, amount: str, tie: str) -> list[str]:
 def top_per_group(df: DataFrame, group: str, amount: str = "amount", tie: str = "transaction_id") -> DataFrame:
     """The single largest row of each ``group`` value, returned whole.
 
-    Reads the input once; at most one row per group leaves each map task.  A
-    streaming input takes the aggregation of ``_min_row_per_group``.
-    """
-    if df.isStreaming:
-        return _min_row_per_group(df, group, amount, tie)
-    return top_k_per_group(df, group, 1, amount, tie, _BEST).select(*df.columns)
-
-
-def _min_row_per_group(df: DataFrame, group: str, amount: str, tie: str) -> DataFrame:
-    """First row of each group in (amount descending, tie, other columns) order, in one aggregation.
+    A ``min`` over a struct led by the negated amount, null amounts last.
+    Each task keeps one row per group, and so does the state of a stream, so
+    the winner does not depend on arrival order.
 
-    A ``min`` over a struct led by the negated amount.  On a stream its
-    state is one row per group, updated as rows arrive, so the winner does
-    not depend on arrival order.
+    The group's value is collected as well: with a collecting function Spark
+    looks the groups up in a hash table, and without one it sorts all rows
+    by their group first.
     """
     order = _order_columns(df, amount, tie)
-    fields = [(-F.col(amount)).alias("k0")] + [F.col(c).alias(f"k{i}") for i, c in enumerate(order[1:], start=1)]
-    payload = F.struct(*fields, F.struct(*[F.col(c) for c in df.columns]).alias("row"))
-    best = df.groupBy(group).agg(F.min(payload).alias(_BEST))
-    return best.select(*[F.col(f"{_BEST}.row.{c}").alias(c) for c in df.columns])
+    fields = [F.col(amount).isNull().alias("none"), (-F.col(amount)).alias("k0"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(order[1:], start=1)]]
+    rest = [c for c in df.columns if c != group]
+    payload = F.struct(*fields, F.struct(*[F.col(c) for c in rest]).alias("row"))
+    best = df.groupBy(F.col(group).alias("__key")).agg(F.min(payload).alias(_BEST), F.collect_set(group).alias(_GROUP))
+    found = {group: F.get(_GROUP, F.lit(0))} | {c: F.col(f"{_BEST}.row.{c}") for c in rest}
+    return best.select(*[found[c].alias(c) for c in df.columns])
 
 
 def top_k_per_group(

@@ -106,6 +106,14 @@ def test_ties_go_to_smallest_transaction_id_in_string_order(spark, partitions):
     assert rows(ranked, "rank", "transaction_id") == [(1, "10"), (2, "9")]
 
 
+def test_the_largest_row_is_the_one_ranked_first_also_among_nulls(spark):
+    found = [("a", "1", None), ("a", "2", D("-3.00")), ("b", "4", None), ("b", "3", None), (None, "5", D("1.00")), (None, None, D("1.00"))]
+    df = spark.createDataFrame(found, "kind string, transaction_id string, amount decimal(18,2)").repartition(3)
+    largest = {tuple(r) for r in top_per_group(df, "kind").collect()}
+    assert largest == {("a", "2", D("-3.00")), ("b", "3", None), (None, None, D("1.00"))}
+    assert largest == {tuple(r) for r in top_k_per_group(df, "kind", k=1).select(*df.columns).collect()}
+
+
 def test_exact_copies_take_consecutive_ranks(spark):
     row = ("5", "chk-anna", date(2024, 1, 1), D("700.00"), "deposit")
     classified = enrichment_reports(build_ledger(tables(spark, [row, row, row])))["classified_data"]
