@@ -38,9 +38,9 @@ from ledgerline.concurrency import run_concurrently
 from ledgerline.operators.aggregates import monthly_balances, monthly_flows, weekly_counts
 from ledgerline.operators.cleaning import classify, complete_rows, dates_to_timestamps
 from ledgerline.operators.ranking import top_per_group
-from ledgerline.plans.ledger import clean_transactions
+from ledgerline.plans.ledger import clean_transactions, join_owners
 from ledgerline.plans.reports import PUBLISHED_REPORTS
-from ledgerline.schemas import ACCOUNTS, CUSTOMERS, LEDGER_COLUMNS, SCHEMAS
+from ledgerline.schemas import ACCOUNTS, CUSTOMERS, SCHEMAS
 from ledgerline.sources.parquet import has_files
 from ledgerline.sources.sinks import write_table
 
@@ -122,7 +122,7 @@ def _added(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _ledger(transactions: DataFrame, owners: DataFrame) -> DataFrame:
-    return clean_transactions(transactions).join(dates_to_timestamps(owners, CUSTOMERS), "account_id").select(*LEDGER_COLUMNS)
+    return join_owners(clean_transactions(transactions), dates_to_timestamps(owners, CUSTOMERS))
 
 
 def _write_new_rows(spark: SparkSession, store: str, number: int, delivery: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,10 @@ transactions are joined to the enriched accounts.  Inner joins commute, so
 the rows are the same as joining transactions to accounts and then to
 customers, but the largest table is shuffled once instead of twice.  Both
 sides of the last join are plain shuffles, so adaptive execution can split a
-clearing account that holds a large share of the transactions.
+clearing account that holds a large share of the transactions.  Each task
+keeps its share of the accounts in a hash table and passes the transactions
+by it.  Sorting them for the join instead would take memory for all of the
+task's transactions, and spill them once they are many.
 """
 
 from __future__ import annotations
@@ -54,10 +57,14 @@ def enriched_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return clean_accounts(accounts).join(clean_customers(customers), "customer_id")
 
 
+def join_owners(transactions: DataFrame, owners: DataFrame) -> DataFrame:
+    """Ledger rows of cleaned transactions and the accounts joined to their customers; no transaction is sorted."""
+    return transactions.join(owners.hint("shuffle_hash"), "account_id").select(*LEDGER_COLUMNS)
+
+
 def join_ledger(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean and join the three tables, without the non-empty gate."""
-    owners = enriched_accounts(accounts, customers)
-    return clean_transactions(transactions).join(owners, "account_id").select(*LEDGER_COLUMNS)
+    return join_owners(clean_transactions(transactions), enriched_accounts(accounts, customers))
 
 
 def build_ledger(tables: Mapping[str, DataFrame | None], *, check: bool = True) -> DataFrame:

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import sum_of_type
-from ledgerline.plans.ledger import clean_transactions, enriched_accounts
-from ledgerline.schemas import LEDGER_COLUMNS, TRANSACTIONS
+from ledgerline.plans.ledger import clean_transactions, enriched_accounts, join_owners
+from ledgerline.schemas import TRANSACTIONS
 from ledgerline.sources.csv import CSV_OPTIONS, amounts_as_text, typed_amounts
 from ledgerline.sources.sinks import write_table
 
@@ -86,7 +86,7 @@ def ledger_stream(
     if owners_path:
         write_table(owners, owners_path)
         owners = transactions.sparkSession.read.parquet(owners_path)
-    return clean_transactions(transactions).join(owners, "account_id").select(*LEDGER_COLUMNS)
+    return join_owners(clean_transactions(transactions), owners)
 
 
 def read_ledger(spark: SparkSession, table: str, *, max_files_per_trigger: int | None = None) -> DataFrame:

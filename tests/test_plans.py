@@ -40,16 +40,24 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, no_broadcast):
 
 def test_largest_rows_take_one_run_of_the_joins(spark, no_broadcast):
     head, details = plan_text(q.largest_transactions(spark, folder("sf0.01"))).split("\n\n", 1)
-    assert head.count("SortMergeJoin") == 2 and head.count("WindowGroupLimit") == 2
+    assert head.count("SortMergeJoin") == 1 and head.count("ShuffledHashJoin") == 1 and head.count("ObjectHashAggregate") == 2
     assert len([b for b in details.split("\n\n") if "Scan parquet" in b and "txns.parquet" in b]) == 1
 
 
 def test_transactions_are_shuffled_once_for_the_ledger(spark, no_broadcast):
     head, details = plan_text(q.build_ledger_query(spark, folder("sf0.01"))).split("\n\n", 1)
-    assert head.count("SortMergeJoin") == 2
+    assert head.count("SortMergeJoin") == 1 and head.count("ShuffledHashJoin") == 1
     assert len([b for b in details.split("\n\n") if "Scan parquet" in b and "txns.parquet" in b]) == 1
 
 
+@pytest.mark.parametrize("query", [q.balance_by_account_type_per_account, q.customer_monthly_activity, q.largest_transaction_per_month])
+def test_ledger_rows_are_never_sorted(spark, no_broadcast, query):
+    """The only sorts are those of accounts and customers, for their join."""
+    head = plan_text(query(spark, folder("sf0.01"))).split("\n\n")[0]
+    lines = [line.split("(")[0].strip(" *+-:|") for line in head.splitlines()]
+    assert lines.count("Sort") == 2 and "SortAggregate" not in lines and "Window" not in lines
+
+
 def test_account_flows_are_summed_before_the_join(spark, no_broadcast):
     """Between the scan of the transactions and the join lies an aggregation."""
     head = plan_text(q.total_deposits_withdrawals(spark, folder("sf0.01"))).split("\n\n")[0]
