@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import iso_week, iso_week_year, sum_of_type
+from ledgerline.functions.columns import ZERO_MONEY, iso_week, iso_week_year, sum_of_type
 
 
 def monthly_flows(ledger: DataFrame, by: str = "account_id", *, normalise: bool = False) -> DataFrame:
@@ -32,11 +32,14 @@ def customer_activity(ledger: DataFrame) -> DataFrame:
 
     net_flow is deposits minus withdrawals (types matched after
     lower-casing, as in ``monthly_flows``); other types count as rows only.
+    It is one sum of signed amounts, as each account's month keeps its own in memory.
     """
+    kind, amount = F.lower("transaction_type"), F.col("amount")
+    signed = F.when(kind == "deposit", amount).when(kind == "withdrawal", -amount).otherwise(F.lit(ZERO_MONEY))
     return ledger.groupBy("customer_id", "year_month").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.countDistinct("account_id").alias("accounts"),
-        (sum_of_type("deposit") - sum_of_type("withdrawal")).cast("decimal(28,2)").alias("net_flow"),
+        F.sum(signed).cast("decimal(28,2)").alias("net_flow"),
     )
 
 

@@ -73,3 +73,9 @@ def test_no_python_runs_per_row(spark, query):
     text = plan_text(query(spark, folder("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+def test_customer_activity_keeps_one_sum_per_account_and_month(spark, no_broadcast):
+    details = plan_text(q.customer_monthly_activity(spark, folder("sf0.01"))).split("\n\n")
+    first = next(b for b in details if "HashAggregate" in b and "partial_count(1)" in b)
+    assert first.count("partial_sum(") == 1
