@@ -58,8 +58,11 @@ def enriched_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def join_owners(transactions: DataFrame, owners: DataFrame) -> DataFrame:
-    """Ledger rows of cleaned transactions and the accounts joined to their customers; no transaction is sorted."""
-    return transactions.join(owners.hint("shuffle_hash"), "account_id").select(*LEDGER_COLUMNS)
+    """Ledger rows of cleaned transactions and the accounts joined to their customers; no transaction is sorted.
+
+    The month follows from the date, so it is added after the join and not shuffled.
+    """
+    return with_month(transactions.join(owners.hint("shuffle_hash"), "account_id")).select(*LEDGER_COLUMNS)
 
 
 def join_ledger(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -75,6 +75,13 @@ def test_no_python_runs_per_row(spark, query):
         assert node not in text
 
 
+def test_the_month_is_added_after_the_join(spark, no_broadcast):
+    """It follows from the date, so no shuffle carries it."""
+    details = plan_text(q.build_ledger_query(spark, folder("sf0.01"))).split("\n\n")
+    exchanges = [b for b in details if ") Exchange" in b and "transaction_date" in b]
+    assert exchanges and not [b for b in exchanges if "year_month" in b]
+
+
 def test_customer_activity_keeps_one_sum_per_account_and_month(spark, no_broadcast):
     details = plan_text(q.customer_monthly_activity(spark, folder("sf0.01"))).split("\n\n")
     first = next(b for b in details if "HashAggregate" in b and "partial_count(1)" in b)
