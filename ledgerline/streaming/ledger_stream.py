@@ -37,7 +37,7 @@ from ledgerline.functions.columns import sum_of_type
 from ledgerline.plans.ledger import clean_transactions, enriched_accounts, join_owners
 from ledgerline.schemas import TRANSACTIONS
 from ledgerline.sources.csv import CSV_OPTIONS, amounts_as_text, typed_amounts
-from ledgerline.sources.sinks import write_table
+from ledgerline.sources.sinks import COMPACT, write_table
 
 EPOCH = "epoch"
 # Queries keep their state in RocksDB, and write only what a micro-batch changes of it.
@@ -128,7 +128,7 @@ def append_to_table(
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a row stream to the Parquet table at ``sink``, exactly once per row."""
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.format("parquet").outputMode("append").options(**COMPACT).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with session_settings(rows.sparkSession, STATE_ON_DISK):
@@ -146,7 +146,7 @@ def upsert_changes(
     """Run a streaming aggregation in update mode; each epoch's changed groups go to their own folder."""
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/{EPOCH}={epoch_id}")
+        batch.write.mode("overwrite").options(**COMPACT).parquet(f"{changes}/{EPOCH}={epoch_id}")
 
     writer = report.writeStream.outputMode("update").foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
     with session_settings(report.sparkSession, STATE_ON_DISK):

@@ -23,6 +23,7 @@ from ledgerline.sources import (
     write_table,
     write_tables,
 )
+from ledgerline.streaming import append_to_table
 from tests.fixtures import tables
 
 # Raw delivery lines, made up for the test, with the usual faults.
@@ -297,3 +298,13 @@ def test_an_empty_ledger_exports_nothing(spark, scratch):
     t = tables(spark, txns=[("1", "gone", date(2024, 1, 1), D("1.00"), "fee")])
     outcomes = export(spark, t, {name: f"{scratch}/out/{name}" for name in PUBLISHED_REPORTS})
     assert [o.status for o in outcomes] == ["skipped"] * 6 and not os.path.exists(f"{scratch}/out")
+
+
+def test_tables_and_streams_are_written_compactly(spark, scratch):
+    import pyarrow.parquet as pq
+
+    write_table(spark.range(10), f"{scratch}/table")
+    append_to_table(spark.readStream.schema("id long").parquet(f"{scratch}/table"), f"{scratch}/stream", f"{scratch}/progress").awaitTermination()
+    for name in ("table", "stream"):
+        files = spark.read.parquet(f"{scratch}/{name}").inputFiles()
+        assert {pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0).compression for path in files} == {"ZSTD"}
