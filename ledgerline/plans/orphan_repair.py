@@ -4,7 +4,8 @@ Most unknown ids are known ones with a slip: another case, a space at the end,
 one character too many, too few or wrong.  Two ids that differ in one character
 become equal when one character is left out of either or both.  So every id is
 entered under each form that lacks one character, and only ids that meet under
-a form are compared.
+a form are compared.  The unknown ids are few next to the known ones, so each
+task keeps their forms in a hash table and passes the known ones by it, unsorted.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def orphan_repairs(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     orphans = counts.join(known, F.col("account_id") == F.col("known_id"), "left_anti")
     met = (
         orphans.select("account_id", F.explode(_forms(_plain("account_id"))).alias("form"))
+        .hint("shuffle_hash")
         .join(known.select("known_id", F.explode(_forms(_plain("known_id"))).alias("form")), "form")
         .select("account_id", "known_id")
         .distinct()

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from ledgerline.plans import orphan_repair
 from ledgerline.plans import queries as q
 from tests.conftest import folder
 
@@ -82,6 +83,12 @@ def test_the_month_is_added_after_the_join(spark, no_broadcast):
     assert exchanges and not [b for b in exchanges if "year_month" in b]
 
 
+def test_known_accounts_are_not_sorted_for_repairs(spark, no_broadcast):
+    """The forms of the known ids pass a hash table of the unknown ones."""
+    head = plan_text(orphan_repair.folder_orphan_repairs(spark, folder("sf0.01"))).split("\n\n")[0]
+    assert head.count("ShuffledHashJoin") == 1
+
+
 def test_customer_activity_keeps_one_sum_per_account_and_month(spark, no_broadcast):
     details = plan_text(q.customer_monthly_activity(spark, folder("sf0.01"))).split("\n\n")
     first = next(b for b in details if "HashAggregate" in b and "partial_count(1)" in b)
